@@ -5,6 +5,7 @@ from quarry.functions.parsing import (
     lenient_int,
     locale_decimal,
     locale_number,
+    pad_left,
     replace_text,
 )
 
@@ -16,5 +17,6 @@ __all__ = [
     "locale_decimal",
     "locale_number",
     "null_safe_flag",
+    "pad_left",
     "replace_text",
 ]

@@ -74,3 +74,9 @@ def locale_decimal(c: Column | str, decimal: str = ",", precision: int = 18,
     need more integer digits than ``precision - scale`` and NaN give NULL.
     """
     return locale_number(c, decimal, f"decimal({precision},{scale})")
+
+
+def pad_left(c: Column | str, width: int, fill: str = "0") -> Column:
+    """Left-pad text to ``width`` characters; longer text is kept whole."""
+    c = _col(c)
+    return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, fill))

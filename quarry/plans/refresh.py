@@ -171,3 +171,22 @@ def full_refresh(spark: SparkSession, archives: DataFrame, target: jdbc.JdbcTarg
     gold = reg.gold_step(spark, f"{root}/silver", f"{root}/gold", fmt)
     jdbc.write_jdbc(gold, target)
     return gold
+
+
+def load_delimited(spark: SparkSession, company_files: str | list[str],
+                   partner_files: str | list[str], root: str,
+                   fmt: str = "parquet") -> DataFrame:
+    """Bronze -> silver -> gold from ``;`` text files already in storage.
+
+    The same layered steps as :func:`full_refresh`, without landing and
+    publishing: both file sets are read as positional strings and stored as
+    bronze, checked for rows, conformed into silver and summarised into gold
+    under ``root``.  Returns the stored gold rows.
+    """
+    root = root.rstrip("/")
+    for name, files in (("companies", company_files), ("partners", partner_files)):
+        write_table(read_delimited(spark, files), f"{root}/bronze/{name}", fmt)
+    companies = read_table(spark, f"{root}/bronze/companies", fmt)
+    partners = read_table(spark, f"{root}/bronze/partners", fmt)
+    reg.silver_step(companies, partners, f"{root}/silver", fmt)
+    return reg.gold_step(spark, f"{root}/silver", f"{root}/gold", fmt)

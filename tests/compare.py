@@ -18,6 +18,10 @@ def normalise(value):
         return float(f"{value:.9g}")
     if isinstance(value, Decimal):
         return value.normalize()
+    if isinstance(value, (list, tuple)):
+        return tuple(normalise(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, normalise(v)) for k, v in value.items()))
     return value
 
 
