@@ -8,7 +8,8 @@ round emits the pairs of a neighbourhood.  The edge set shrinks towards a
 forest of stars whose centres are the smallest node of each component; the
 loop ends as soon as the edges form such a forest.  Each round is checkpointed
 to the session's checkpoint folder, which cuts the lineage so a lost executor
-only recomputes the current round.
+only recomputes the current round.  The number of rounds grows with the
+logarithm of the component diameter, not with the data size.
 """
 
 from __future__ import annotations
@@ -49,12 +50,11 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """Every edge points from a leaf to a centre that is nobody's leaf."""
-    centres_that_are_leaves = e.select(F.col("v").alias("u")).join(e.select("u"), "u",
-                                                                   "left_semi")
-    if not centres_that_are_leaves.isEmpty():
-        return False
-    return e.groupBy("u").count().where(F.col("count") > 1).isEmpty()
+    """Every leaf has one centre, and no centre is itself a leaf (one job)."""
+    leaves = e.groupBy("u").agg(F.count(F.lit(1)).alias("centres"))
+    centre_is_leaf = e.select(F.col("v").alias("u")).join(leaves, "u", "left_semi")
+    two_centres = leaves.where(F.col("centres") > 1).select("u")
+    return centre_is_leaf.unionByName(two_centres).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame,
@@ -70,8 +70,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _large_star(e).checkpoint()
-        e = _small_star(e).checkpoint()
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     leaf_to_centre = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
