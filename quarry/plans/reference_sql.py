@@ -284,3 +284,17 @@ ORDER BY cnpj NULLS FIRST, qtde_socios NULLS FIRST, flag_socio_estrangeiro NULLS
          doc_alvo NULLS FIRST
 LIMIT 10
 """
+
+PARTNER_ENTRY_YEARS = """
+SELECT year(CASE WHEN regexp_full_match(_c5, '[0-9]{8}') THEN try_strptime(_c5, '%Y%m%d') END)
+         AS entry_year,
+       count(*) AS rows, count(_c2) AS named
+FROM partner_raw GROUP BY 1
+"""
+
+FOREIGN_PARTNER_COUNTRIES = f"""
+SELECT _c6 AS country, count(*) AS rows, count(DISTINCT _c0) AS companies
+FROM partner_raw p
+WHERE {_FOREIGN} AND _c0 IN (SELECT _c0 FROM company_raw WHERE _c0 IS NOT NULL)
+GROUP BY _c6
+"""

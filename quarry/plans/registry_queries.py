@@ -271,3 +271,6 @@ def company_groups_shared_partners(spark: SparkSession, folder: str) -> DataFram
     """Clusters of companies linked through shared partners, any chain length."""
     company, partner = _raw(spark, folder)
     return reports.company_groups(company, partner, connected_components)
+partner_entry_years = _report(reports.partner_entry_years, "partner_raw")
+foreign_partner_countries = _report(reports.foreign_partner_countries, "company_raw",
+                                    "partner_raw")

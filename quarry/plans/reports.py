@@ -283,3 +283,31 @@ def company_groups(company_raw: DataFrame, partner_raw: DataFrame,
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         F.col("id").alias("cnpj"), F.col("component").alias("group_id"), "group_size")
+
+
+# ---------------------------------------------------------------- partner attributes
+
+def entry_date(raw) -> F.Column:
+    """A partner's entry date from ``YYYYMMDD`` text; NULL when missing or not a date."""
+    c = F.col(raw) if isinstance(raw, str) else raw
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+
+
+def partner_entry_years(partner_raw: DataFrame) -> DataFrame:
+    """Partner rows per year of entry (NULL year: missing or invalid date)."""
+    return (partner_raw.groupBy(F.year(entry_date("_c5")).alias("entry_year"))
+            .agg(F.count(F.lit(1)).alias("rows"), count_present("_c2").alias("named")))
+
+
+def foreign_partner_countries(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
+    """Foreign partner rows per country code, and how many companies they sit in.
+
+    Only partner rows whose key names a company count; the country code is
+    taken verbatim (NULL its own group).
+    """
+    foreign = partner_raw.where(reg.is_foreign(lenient_int("_c1")))
+    companies = company_raw.select("_c0")
+    listed = foreign.join(companies, "_c0", "left_semi")
+    return (listed.groupBy(F.col("_c6").alias("country"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct("_c0").alias("companies")))
