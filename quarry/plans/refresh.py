@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.checks import require_rows
 from quarry.plans import registry as reg
-from quarry.session import fresh_path, work_root
+from quarry.session import bounded_broadcast, fresh_path, work_root
 from quarry.sources import jdbc
 from quarry.sources.delimited import (
     DEFAULT_DIALECT,
@@ -34,6 +34,8 @@ from quarry.sources.landing import expand_archives, land_fetched, latest_fetches
 from quarry.sources.tables import read_table, write_table
 
 DATASETS = {"companies": "EMPRECSV", "partners": "SOCIOCSV"}
+# Member listings above this many rows are joined with a shuffle, not broadcast.
+MAX_BROADCAST_MEMBERS = 100_000
 
 
 # ---------------------------------------------------------------- landing
@@ -145,7 +147,7 @@ def dialect_disagreements(spark: SparkSession, routed: DataFrame, width: int = 7
                           corrected_fields.alias("corrected_fields"),
                           differing.alias("differing"))
             .where(F.size("differing") > 0)
-            .join(F.broadcast(by_name), "file_name")
+            .join(bounded_broadcast(by_name, MAX_BROADCAST_MEMBERS), "file_name")
             .select("dataset", "member", "line", "default_fields", "corrected_fields",
                     "differing"))
 

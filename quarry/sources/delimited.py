@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_DIALECT = {"sep": ";"}
 LATIN1_DIALECT = {"sep": ";", "encoding": "ISO-8859-1", "escape": '"'}
+# Control characters 1-4 in a row: never part of a line of text.
+LINE_KEEPING_SEPARATOR = "\u0001\u0002\u0003\u0004"
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str],
@@ -44,10 +46,9 @@ def read_raw_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     ``line`` can be re-decoded under any dialect with :func:`parse_line`;
     ``file_path`` names the file it came from.  Blank lines are dropped.
     """
-    # A separator and quote that never occur keep each line whole.
-    options = {"sep": "\u0000", "quote": "\u0000", "escape": "\u0000",
-               "encoding": "ISO-8859-1", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
+    # No quoting, and a separator no text line contains, keep each line whole.
+    options = {"sep": LINE_KEEPING_SEPARATOR, "quote": "", "encoding": "ISO-8859-1",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     lines = (spark.read.options(**options).schema("line string")
              .csv(paths if isinstance(paths, str) else list(paths)))
     return (lines.select("line", F.col("_metadata.file_path").alias("file_path"))

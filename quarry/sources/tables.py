@@ -19,6 +19,7 @@ package must be on the classpath).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,5 +68,5 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         current_version(spark, path)
         return True
-    except Exception:
+    except (AnalysisException, FileNotFoundError):
         return False
