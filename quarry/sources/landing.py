@@ -86,51 +86,65 @@ def _worker_helpers():
     return filesystem, write_atomic, check_member_name
 
 
+MEMBER_COLUMNS = ["url", "fetched_at", "archive", "member", "path", "n_bytes", "records"]
+
+
+def _expander(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | None):
+    """Task-side function extracting one open archive; returns its member rows."""
+    import zipfile
+
+    filesystem, write_atomic, check_member_name = _worker_helpers()
+    fs, root = filesystem(dest)
+
+    def counted(stream, counter):
+        # Yields the member's bytes and counts non-empty lines on the way
+        # (LF or CRLF ends; a final line end adds no record).
+        carry = b""
+        while True:
+            chunk = stream.read(chunk_bytes)
+            if not chunk:
+                break
+            lines = (carry + chunk).split(b"\n")
+            carry = lines.pop()
+            counter[0] += sum(1 for line in lines if line.rstrip(b"\r"))
+            yield chunk
+        if carry.rstrip(b"\r"):
+            counter[0] += 1
+
+    def expand(url, fetched_at, archive: str, fileobj) -> list[tuple]:
+        rows = []
+        with zipfile.ZipFile(fileobj) as zf:
+            infos = [i for i in zf.infolist() if not i.is_dir()]
+            for info in infos:
+                check_member_name(archive, info.filename)
+            for info in infos:
+                if suffixes is not None and not info.filename.endswith(suffixes):
+                    continue
+                counter = [0]
+                with zf.open(info) as stream:
+                    n = write_atomic(fs, f"{root}/{archive}/{info.filename}",
+                                     counted(stream, counter))
+                rows.append((url, fetched_at, archive, info.filename,
+                             f"{dest}/{archive}/{info.filename}", n, counter[0]))
+        return rows
+
+    return expand
+
+
 def _expand_batches(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | None = None):
     """Task function: archive rows in, one row per extracted member out."""
     def run(batches):
         import io
-        import zipfile
 
         import pandas as pd
 
-        filesystem, write_atomic, check_member_name = _worker_helpers()
-        fs, root = filesystem(dest)
-
-        def counted(stream, counter):
-            # Yields the member's bytes and counts non-empty lines on the way
-            # (LF or CRLF ends; a final line end adds no record).
-            carry = b""
-            while True:
-                chunk = stream.read(chunk_bytes)
-                if not chunk:
-                    break
-                lines = (carry + chunk).split(b"\n")
-                carry = lines.pop()
-                counter[0] += sum(1 for line in lines if line.rstrip(b"\r"))
-                yield chunk
-            if carry.rstrip(b"\r"):
-                counter[0] += 1
-
+        expand = _expander(dest, chunk_bytes, suffixes)
         for batch in batches:
             out = []
             for url, fetched_at, archive, content in zip(
                     batch["url"], batch["fetched_at"], batch["archive"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    infos = [i for i in zf.infolist() if not i.is_dir()]
-                    for info in infos:
-                        check_member_name(archive, info.filename)
-                    for info in infos:
-                        if suffixes is not None and not info.filename.endswith(suffixes):
-                            continue
-                        path = f"{root}/{archive}/{info.filename}"
-                        counter = [0]
-                        with zf.open(info) as stream:
-                            n = write_atomic(fs, path, counted(stream, counter))
-                        out.append((url, fetched_at, archive, info.filename,
-                                    f"{dest}/{archive}/{info.filename}", n, counter[0]))
-            yield pd.DataFrame(out, columns=["url", "fetched_at", "archive", "member",
-                                             "path", "n_bytes", "records"])
+                out.extend(expand(url, fetched_at, archive, io.BytesIO(content)))
+            yield pd.DataFrame(out, columns=MEMBER_COLUMNS)
     return run
 
 
@@ -224,8 +238,9 @@ def fetch(manifest: DataFrame, dest: str, headers: dict | None = None,
 def expand_archive_files(spark: SparkSession, pattern: str, dest: str) -> DataFrame:
     """Expand archives already stored as files (``pattern`` is a path glob).
 
-    Only the file paths travel through Spark; each task opens its archive
-    from storage, so archives larger than a binary column can hold work too.
+    Only the file paths travel through Spark (the listing does not read file
+    contents); each task opens its archive from storage with random access and
+    streams the members out, so an archive never has to fit in memory.
     """
     paths = (spark.read.format("binaryFile").load(pattern)
              .select(F.col("path").alias("url"), F.col("modificationTime").alias("fetched_at"))
@@ -235,16 +250,14 @@ def expand_archive_files(spark: SparkSession, pattern: str, dest: str) -> DataFr
         import pandas as pd
 
         filesystem, _, _ = _worker_helpers()
-        expand = _expand_batches(dest, chunk_bytes)
+        expand = _expander(dest, chunk_bytes, None)
         for batch in batches:
+            out = []
             for url, fetched_at in zip(batch["url"], batch["fetched_at"]):
                 fs, path = filesystem(url)
                 with fs.open_input_file(path) as f:
-                    content = f.read()
-                frame = pd.DataFrame({"url": [url], "fetched_at": [fetched_at],
-                                      "archive": [url.rsplit("/", 1)[-1]],
-                                      "content": [content]})
-                yield from expand(iter([frame]))
+                    out.extend(expand(url, fetched_at, url.rsplit("/", 1)[-1], f))
+            yield pd.DataFrame(out, columns=MEMBER_COLUMNS)
     return paths.mapInPandas(run, MEMBER_SCHEMA)
 
 
