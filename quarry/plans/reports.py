@@ -120,7 +120,7 @@ def key_profile(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
         return by_row.agg(
             F.sum("n").alias("rows"),
             F.sum(F.when(key.isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
-            F.sum(F.when(key.isNotNull() & ~key.rlike("^[0-9]{8}$"), F.col("n"))
+            F.sum(F.when(key.isNotNull() & ~key.rlike(r"^[0-9]{8}\z"), F.col("n"))
                   .otherwise(0)).alias("malformed_keys"),
             F.count_distinct(key).alias("distinct_keys"),
             (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),
@@ -290,7 +290,7 @@ def company_groups(company_raw: DataFrame, partner_raw: DataFrame,
 def entry_date(raw) -> F.Column:
     """A partner's entry date from ``YYYYMMDD`` text; NULL when missing or not a date."""
     c = F.col(raw) if isinstance(raw, str) else raw
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def partner_entry_years(partner_raw: DataFrame) -> DataFrame:

@@ -63,3 +63,14 @@ def test_replace_text_and_pad(spark):
     rows = df.select(replace_text("a"), pad_left("b", 8)).collect()
     assert [tuple(r) for r in rows] == [("1.234.56", "00000007"), (".50", "123456789"),
                                         (None, None)]
+
+
+def test_key_shape_ignores_line_ends(spark):
+    from quarry.plans import reports
+
+    # Made-up keys: a trailing line end or space makes a key malformed.
+    rows = [("00000001",), ("00000001\n",), (" 00000001",), ("412977",), (None,)]
+    df = spark.createDataFrame([r + (None,) * 6 for r in rows],
+                               ", ".join(f"_c{i} string" for i in range(7)))
+    profile = reports.key_profile(df, df).where("table_name = 'company_raw'").first()
+    assert (profile.rows, profile.null_keys, profile.malformed_keys) == (5, 1, 3)
