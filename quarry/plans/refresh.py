@@ -31,7 +31,7 @@ from quarry.sources.delimited import (
     read_raw_lines,
 )
 from quarry.sources.landing import expand_archives, land_fetched, latest_fetches
-from quarry.sources.tables import read_table, write_table
+from quarry.sources.tables import store
 
 DATASETS = {"companies": "EMPRECSV", "partners": "SOCIOCSV"}
 # Member listings above this many rows are joined with a shuffle, not broadcast.
@@ -48,8 +48,7 @@ def land(archives: DataFrame, run_root: str,
     once per call, task retries aside) and returned from storage.
     """
     listing = expand_archives(latest_fetches(archives), f"{run_root}/files", suffixes)
-    write_table(listing, f"{run_root}/members")
-    return read_table(archives.sparkSession, f"{run_root}/members")
+    return store(listing, f"{run_root}/members")
 
 
 def route(listing: DataFrame, datasets: Mapping[str, str] = DATASETS) -> DataFrame:
@@ -97,8 +96,7 @@ def bronze_step(spark: SparkSession, routed: DataFrame, bronze_root: str,
     paths = {name: member_paths(routed, name) for name in DATASETS}
     stored = {}
     for name, files in paths.items():
-        write_table(read_delimited(spark, files), f"{bronze_root}/{name}", fmt)
-        stored[name] = read_table(spark, f"{bronze_root}/{name}", fmt)
+        stored[name] = store(read_delimited(spark, files), f"{bronze_root}/{name}", fmt)
     return stored
 
 
@@ -169,8 +167,8 @@ def full_refresh(spark: SparkSession, archives: DataFrame, target: jdbc.JdbcTarg
     listing = land(archives, run_root)
     bronze = bronze_step(spark, route(listing), f"{root}/bronze", fmt)
     require_rows({"bronze companies": bronze["companies"], "bronze partners": bronze["partners"]})
-    reg.silver_step(bronze["companies"], bronze["partners"], f"{root}/silver", fmt)
-    gold = reg.gold_step(spark, f"{root}/silver", f"{root}/gold", fmt)
+    silver = reg.silver_step(bronze["companies"], bronze["partners"], f"{root}/silver", fmt)
+    gold = reg.gold_step(silver, f"{root}/gold", fmt)
     jdbc.write_jdbc(gold, target)
     return gold
 
@@ -186,9 +184,7 @@ def load_delimited(spark: SparkSession, company_files: str | list[str],
     under ``root``.  Returns the stored gold rows.
     """
     root = root.rstrip("/")
-    for name, files in (("companies", company_files), ("partners", partner_files)):
-        write_table(read_delimited(spark, files), f"{root}/bronze/{name}", fmt)
-    companies = read_table(spark, f"{root}/bronze/companies", fmt)
-    partners = read_table(spark, f"{root}/bronze/partners", fmt)
-    reg.silver_step(companies, partners, f"{root}/silver", fmt)
-    return reg.gold_step(spark, f"{root}/silver", f"{root}/gold", fmt)
+    companies = store(read_delimited(spark, company_files), f"{root}/bronze/companies", fmt)
+    partners = store(read_delimited(spark, partner_files), f"{root}/bronze/partners", fmt)
+    silver = reg.silver_step(companies, partners, f"{root}/silver", fmt)
+    return reg.gold_step(silver, f"{root}/gold", fmt)

@@ -31,7 +31,7 @@ from quarry.functions import null_safe_flag
 from quarry.operators.checks import require_rows
 from quarry.operators.layout import Field, apply_layout
 from quarry.operators.rollup import classify, enrich, rollup_children
-from quarry.sources.tables import read_table, write_table
+from quarry.sources.tables import store
 
 KEY = "cnpj"
 PARTNER_COUNT = "qtde_socios"
@@ -134,20 +134,20 @@ def gold_from_raw(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- layered steps
 
 def silver_step(company_bronze: DataFrame, partner_bronze: DataFrame, silver_root: str,
-                fmt: str = "parquet", money_as_decimal: bool = False) -> dict[str, str]:
-    """Check both bronze tables have rows, then replace both silver tables."""
+                fmt: str = "parquet", money_as_decimal: bool = False) -> dict[str, DataFrame]:
+    """Check both bronze tables have rows, then replace both silver tables.
+
+    Returns the stored silver tables, read back from storage.
+    """
     require_rows({"bronze companies": company_bronze, "bronze partners": partner_bronze})
     companies = silver_companies(company_bronze, money_as_decimal)
     partners = silver_partners(partner_bronze)
     return {
-        "companies": write_table(companies, f"{silver_root}/companies", fmt),
-        "partners": write_table(partners, f"{silver_root}/partners", fmt),
+        "companies": store(companies, f"{silver_root}/companies", fmt),
+        "partners": store(partners, f"{silver_root}/partners", fmt),
     }
 
 
-def gold_step(spark, silver_root: str, gold_path: str, fmt: str = "parquet") -> DataFrame:
+def gold_step(silver: dict[str, DataFrame], gold_path: str, fmt: str = "parquet") -> DataFrame:
     """Compute gold from the stored silver tables, replace it, return the stored rows."""
-    companies = read_table(spark, f"{silver_root}/companies", fmt)
-    partners = read_table(spark, f"{silver_root}/partners", fmt)
-    write_table(gold_indicators(companies, partners), gold_path, fmt)
-    return read_table(spark, gold_path, fmt)
+    return store(gold_indicators(silver["companies"], silver["partners"]), gold_path, fmt)

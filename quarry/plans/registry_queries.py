@@ -21,7 +21,7 @@ from quarry.operators.rollup import rollup_children
 from quarry.plans import registry as reg
 from quarry.plans import reports
 from quarry.session import fresh_path, table_path
-from quarry.sources.tables import read_table, write_table
+from quarry.sources.tables import read_table, store, write_table
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,8 +86,7 @@ def silver_companies(spark: SparkSession, folder: str,
     require_rows({"company_raw": bronze})
     path = table_path(spark, "registry", "silver",
                       "companies_decimal" if money_as_decimal else "companies")
-    write_table(reg.silver_companies(bronze, money_as_decimal), path)
-    return read_table(spark, path)
+    return store(reg.silver_companies(bronze, money_as_decimal), path)
 
 
 def silver_companies_decimal(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,16 +99,14 @@ def silver_partners(spark: SparkSession, folder: str) -> DataFrame:
     bronze = read_source(spark, folder, "partner_raw")
     require_rows({"partner_raw": bronze})
     path = table_path(spark, "registry", "silver", "partners")
-    write_table(reg.silver_partners(bronze), path)
-    return read_table(spark, path)
+    return store(reg.silver_partners(bronze), path)
 
 
 def gold_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the gold indicators, replace the gold table, return its rows."""
     company, partner = _raw(spark, folder)
     path = table_path(spark, "registry", "gold")
-    write_table(reg.gold_from_raw(company, partner), path)
-    return read_table(spark, path)
+    return store(reg.gold_from_raw(company, partner), path)
 
 
 def gold_wide(spark: SparkSession, folder: str) -> DataFrame:

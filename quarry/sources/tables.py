@@ -70,3 +70,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except (AnalysisException, FileNotFoundError):
         return False
+
+
+def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and read back exactly that write.
+
+    Reading the version just written (not whatever is newest) keeps a job's
+    result its own even when another job replaces the same table meanwhile.
+    """
+    version_path = write_table(df, path, fmt)
+    return df.sparkSession.read.format(fmt).load(version_path)
