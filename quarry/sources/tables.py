@@ -37,9 +37,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     version = run_id()
     data_path = f"{path}/v-{version}"
     df.write.format(fmt).mode("errorifexists").save(data_path)
-    spark = df.sparkSession
-    (spark.createDataFrame([(version, fmt)], "version string, format string")
-     .coalesce(1).write.mode("errorifexists").json(f"{path}/{_COMMITS}/{version}"))
+    # One small JSON record, built on the JVM side (no rows sent from Python).
+    record = df.sparkSession.range(1).select(F.lit(version).alias("version"),
+                                             F.lit(fmt).alias("format"))
+    record.write.mode("errorifexists").json(f"{path}/{_COMMITS}/{version}")
     return data_path
 
 
