@@ -3,6 +3,7 @@
 from quarry.functions.flags import any_match, count_present, equals_text, null_safe_flag
 from quarry.functions.parsing import (
     lenient_int,
+    lenient_int_is,
     locale_decimal,
     locale_number,
     pad_left,
@@ -14,6 +15,7 @@ __all__ = [
     "count_present",
     "equals_text",
     "lenient_int",
+    "lenient_int_is",
     "locale_decimal",
     "locale_number",
     "null_safe_flag",

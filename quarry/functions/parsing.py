@@ -80,3 +80,15 @@ def pad_left(c: Column | str, width: int, fill: str = "0") -> Column:
     """Left-pad text to ``width`` characters; longer text is kept whole."""
     c = _col(c)
     return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, fill))
+
+
+def lenient_int_is(c: Column | str, value: int) -> Column:
+    """Whether ``lenient_int(c) == value``, for a positive ``value``, in one regex.
+
+    Equivalent to comparing the parsed integer, but a single match instead of
+    match, rewrite and cast, which matters on the hot path of large tables.
+    False for malformed text; NULL only when ``c`` is NULL.
+    """
+    if value <= 0:
+        raise ValueError("lenient_int_is supports positive values only")
+    return _col(c).rlike(rf"^\s*\+?0*{value}(\.\d*)?\s*$")

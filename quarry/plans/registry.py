@@ -26,8 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import any_match, count_present, lenient_int, locale_decimal, locale_number
-from quarry.functions import null_safe_flag
+from quarry.functions import any_match, count_present, lenient_int, lenient_int_is
+from quarry.functions import locale_decimal, locale_number, null_safe_flag
 from quarry.operators.checks import require_rows
 from quarry.operators.layout import Field, apply_layout
 from quarry.operators.rollup import classify, enrich, rollup_children
@@ -90,6 +90,12 @@ def is_foreign(partner_type) -> F.Column:
     return null_safe_flag(partner_type == FOREIGN_PARTNER_TYPE)
 
 
+def is_foreign_text(raw_type) -> F.Column:
+    """:func:`is_foreign` of the raw type text, without parsing it in full."""
+    raw = F.col(raw_type) if isinstance(raw_type, str) else raw_type
+    return null_safe_flag(lenient_int_is(raw, FOREIGN_PARTNER_TYPE))
+
+
 def partner_rollup(partners: DataFrame) -> DataFrame:
     """Per partner key: named-partner count and any-foreign flag.
 
@@ -102,6 +108,15 @@ def partner_rollup(partners: DataFrame) -> DataFrame:
     })
 
 
+def partner_rollup_raw(partner_raw: DataFrame) -> DataFrame:
+    """:func:`partner_rollup` straight from bronze partner rows (``_c0.._c2``)."""
+    rows = partner_raw.select(F.col("_c0").alias(KEY), "_c1", "_c2")
+    return rollup_children(rows, [KEY], {
+        PARTNER_COUNT: count_present("_c2"),
+        FOREIGN_FLAG: any_match(is_foreign_text("_c1")),
+    })
+
+
 def target_rule(size_code, partner_count) -> F.Column:
     """Small size code (exact text) and strictly more than one named partner."""
     return null_safe_flag((size_code == SMALL_SIZE_CODE) & (partner_count > 1))
@@ -114,11 +129,14 @@ def enrich_companies(companies: DataFrame, rollup: DataFrame,
     return enrich(companies, rollup, [KEY], defaults)
 
 
+def classify_targets(enriched: DataFrame) -> DataFrame:
+    """Append the target flag to companies enriched with their rollup."""
+    return classify(enriched, {TARGET_FLAG: target_rule(F.col(SIZE), F.col(PARTNER_COUNT))})
+
+
 def gold_wide(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Every company column plus the three indicators, one row per company row."""
-    enriched = enrich_companies(companies, partner_rollup(partners))
-    return classify(enriched, {
-        TARGET_FLAG: target_rule(F.col(SIZE), F.col(PARTNER_COUNT))})
+    return classify_targets(enrich_companies(companies, partner_rollup(partners)))
 
 
 def gold_indicators(companies: DataFrame, partners: DataFrame) -> DataFrame:
@@ -126,9 +144,15 @@ def gold_indicators(companies: DataFrame, partners: DataFrame) -> DataFrame:
     return gold_wide(companies, partners).select(*GOLD_COLUMNS)
 
 
+def gold_wide_from_raw(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
+    """:func:`gold_wide` straight from bronze-shaped frames."""
+    enriched = enrich_companies(silver_companies(company_raw), partner_rollup_raw(partner_raw))
+    return classify_targets(enriched)
+
+
 def gold_from_raw(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
     """Gold straight from bronze-shaped frames (silver applied lazily)."""
-    return gold_indicators(silver_companies(company_raw), silver_partners(partner_raw))
+    return gold_wide_from_raw(company_raw, partner_raw).select(*GOLD_COLUMNS)
 
 
 # ---------------------------------------------------------------- layered steps

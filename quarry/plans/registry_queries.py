@@ -111,8 +111,7 @@ def gold_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Full typed company record plus the three indicators, per company row."""
-    company, partner = _raw(spark, folder)
-    return reg.gold_wide(reg.silver_companies(company), reg.silver_partners(partner))
+    return reg.gold_wide_from_raw(*_raw(spark, folder))
 
 
 def require_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,29 +137,31 @@ def count_non_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def any_match(spark: SparkSession, folder: str) -> DataFrame:
     """Per exact partner key: whether any partner row is foreign."""
-    return _partners(spark, folder).groupBy("cnpj").agg(
-        qf.any_match(F.col("tipo_socio") == reg.FOREIGN_PARTNER_TYPE).alias("has_foreign"))
+    partners = read_source(spark, folder, "partner_raw")
+    return partners.groupBy(F.col("_c0").alias("cnpj")).agg(
+        qf.any_match(reg.is_foreign_text("_c1")).alias("has_foreign"))
 
 
 def group_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Per exact partner key, in one pass: rows, named rows and the foreign flag."""
-    return rollup_children(_partners(spark, folder), ["cnpj"], {
+    partners = read_source(spark, folder, "partner_raw").select(
+        F.col("_c0").alias("cnpj"), "_c1", "_c2")
+    return rollup_children(partners, ["cnpj"], {
         "rows": F.count(F.lit(1)),
-        "named_partners": qf.count_present("nome_socio"),
-        "has_foreign": qf.any_match(F.col("tipo_socio") == reg.FOREIGN_PARTNER_TYPE),
+        "named_partners": qf.count_present("_c2"),
+        "has_foreign": qf.any_match(reg.is_foreign_text("_c1")),
     })
 
 
 def partner_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The gold rollup per exact partner key: named count and foreign flag."""
-    return reg.partner_rollup(_partners(spark, folder))
+    return reg.partner_rollup_raw(read_source(spark, folder, "partner_raw"))
 
 
 def _enriched(spark: SparkSession, folder: str, fill: bool) -> DataFrame:
     company, partner = _raw(spark, folder)
     companies = company.select(F.col("_c0").alias("cnpj"), F.col("_c5").alias("cod_porte"))
-    return reg.enrich_companies(companies, reg.partner_rollup(reg.silver_partners(partner)),
-                                fill=fill)
+    return reg.enrich_companies(companies, reg.partner_rollup_raw(partner), fill=fill)
 
 
 def left_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +185,7 @@ def null_safe_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Per partner row: foreign or not, unknown and malformed types not foreign."""
     return read_source(spark, folder, "partner_raw").select(
         F.col("_c0").alias("cnpj"), F.col("_c1").alias("tipo_raw"),
-        reg.is_foreign(lenient_int("_c1")).alias("is_foreign"))
+        reg.is_foreign_text("_c1").alias("is_foreign"))
 
 
 def target_rule(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,10 +41,7 @@ def gold(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
     companies = company_raw.select(
         F.col("_c0").alias("cnpj"), F.col("_c2").alias("legal_form_raw"),
         F.col("_c5").alias("cod_porte"))
-    partners = reg.silver_partners(partner_raw)
-    enriched = reg.enrich_companies(companies, reg.partner_rollup(partners))
-    return enriched.withColumn(
-        "doc_alvo", reg.target_rule(F.col("cod_porte"), F.col("qtde_socios")))
+    return reg.classify_targets(reg.enrich_companies(companies, reg.partner_rollup_raw(partner_raw)))
 
 
 # ---------------------------------------------------------------- key reports
@@ -63,7 +60,7 @@ def target_companies(company_raw: DataFrame, partner_raw: DataFrame) -> DataFram
 
 def foreign_partner_companies(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
     """Companies with foreign partners and how many foreign partner rows each has."""
-    foreign = (partner_raw.where(reg.is_foreign(lenient_int("_c1")))
+    foreign = (partner_raw.where(reg.is_foreign_text("_c1"))
                .groupBy(F.col("_c0").alias("cnpj"))
                .agg(F.count(F.lit(1)).alias("foreign_partners")))
     companies = company_raw.select("_c0")
@@ -305,7 +302,7 @@ def foreign_partner_countries(company_raw: DataFrame, partner_raw: DataFrame) ->
     Only partner rows whose key names a company count; the country code is
     taken verbatim (NULL its own group).
     """
-    foreign = partner_raw.where(reg.is_foreign(lenient_int("_c1")))
+    foreign = partner_raw.where(reg.is_foreign_text("_c1"))
     companies = company_raw.select("_c0")
     listed = foreign.join(companies, "_c0", "left_semi")
     return (listed.groupBy(F.col("_c6").alias("country"))

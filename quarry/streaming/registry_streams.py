@@ -4,7 +4,10 @@ Each function takes ``(spark, folder)`` and streams one table of ``folder``
 (as a Parquet file source) until everything available has been processed,
 then returns the stored result.  Checkpoints and tables live under the shared
 work root, in a place derived from ``folder``: calling the job again for the
-same folder resumes from its checkpoint instead of starting over.
+same folder resumes from its checkpoint instead of starting over.  A change to
+a job's aggregation changes its state layout, so the place also carries the
+job's definition version: a changed job starts from a fresh checkpoint instead
+of failing on old state.
 """
 
 from __future__ import annotations
@@ -19,9 +22,13 @@ from quarry.streaming.bronze_stream import run_bronze_companies
 from quarry.streaming.rollup_stream import run_gold, run_partner_rollup
 
 
+# Bump when a job's streaming aggregation or sink layout changes.
+DEFINITION_VERSION = 2
+
+
 def _stream_root(spark: SparkSession, job: str, folder: str) -> str:
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/streams/{job}/{tag}"
+    return f"{work_root(spark)}/streams/{job}/v{DEFINITION_VERSION}/{tag}"
 
 
 def _only(name: str) -> dict:

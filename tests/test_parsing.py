@@ -4,8 +4,17 @@ import math
 from decimal import Decimal
 
 import pytest
-
-from quarry.functions import lenient_int, locale_decimal, locale_number, pad_left, replace_text
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from quarry.functions import (
+    lenient_int,
+    lenient_int_is,
+    locale_decimal,
+    locale_number,
+    pad_left,
+    replace_text,
+)
 
 INT_CASES = [
     ("0049", 49), (" 12 ", 12), ("+3", 3), ("3.7", 3), ("-3.7", -3), ("3.", 3), (".5", 0),
@@ -74,3 +83,19 @@ def test_key_shape_ignores_line_ends(spark):
                                ", ".join(f"_c{i} string" for i in range(7)))
     profile = reports.key_profile(df, df).where("table_name = 'company_raw'").first()
     assert (profile.rows, profile.null_keys, profile.malformed_keys) == (5, 1, 3)
+
+
+
+@settings(max_examples=5, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=" +-.0123e\tx", max_size=6), min_size=1, max_size=200))
+def test_lenient_int_is_matches_parsed_value(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts + [None]], "v string")
+    rows = df.select("v", lenient_int("v").alias("n"), lenient_int_is("v", 3).alias("is3"),
+                     lenient_int_is("v", 12).alias("is12")).collect()
+    for r in rows:
+        if r.v is None:
+            assert r.is3 is None and r.is12 is None
+        else:
+            assert r.is3 == (r.n == 3), r.v
+            assert r.is12 == (r.n == 12), r.v
