@@ -172,6 +172,7 @@ def test_companies_with_five_fields_fail(spark):
 
 
 def test_missing_database_setting_is_named():
+    # Made-up connection settings; the password is left out on purpose.
     env = {"POSTGRES_HOST": "db", "POSTGRES_PORT": "5432", "POSTGRES_DB": "x",
            "POSTGRES_USER": "u"}
     with pytest.raises(KeyError, match="POSTGRES_PASSWORD"):
