@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from quarry.session import work_root
 
 
-def _orient(edges: DataFrame) -> DataFrame:
-    """Edges as (u, v) with u > v, self-loops and repeats removed."""
-    return (edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-            .where(F.col("u") != F.col("v")).distinct())
+def _orient(edges: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Edges as (u, v) with u > v and no self-loops; repeats removed if ``dedupe``."""
+    oriented = (edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                .where(F.col("u") != F.col("v")))
+    return oriented.distinct() if dedupe else oriented
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def _large_star(e: DataFrame) -> DataFrame:
         "a", F.least("a", "m").alias("m"))
     out = n.where(F.col("b") > F.col("a")).join(low, "a").select(
         F.col("b").alias("src"), F.col("m").alias("dst"))
-    return _orient(out)
+    # Repeats are harmless to the small-star step that follows, which removes them.
+    return _orient(out, dedupe=False)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -68,9 +70,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     work_root(nodes.sparkSession)  # makes sure a checkpoint folder is set
     e = _orient(edges).checkpoint()
     for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     leaf_to_centre = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
