@@ -25,8 +25,13 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at shared storage that every "
             "executor can read and write")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the server applies the setting.
+        context = None
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/") + "/quarry"
 
 
