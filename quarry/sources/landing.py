@@ -3,8 +3,8 @@
 The registry is published as ZIP archives of headerless text files.  Spark has
 no ZIP codec, so each archive is opened by one Python task and its members are
 streamed out to the landing folder in bounded chunks; Spark's own text and CSV
-readers then split the members across tasks.  Archives are spread over tasks
-by a hash of their address, so many archives expand in parallel.
+readers then split the members across tasks.  Archive bytes are never
+shuffled: each task expands the archives its scan split holds.
 
 Side effects inside tasks must survive retries: every file is written under a
 temporary name and renamed into place, so a re-run task rewrites the same
@@ -160,9 +160,10 @@ def expand_archives(archives: DataFrame, dest: str,
     extracted (every name is still checked).  The result is lazy: materialise
     it once (e.g. write it as a table), since every evaluation extracts again.
     """
-    rows = (archives.select("url", "fetched_at", archive_name("url").alias("archive"),
-                            "content")
-            .repartition("url"))
+    # No repartition: the archive bytes stay where the scan put them.  Parquet
+    # gives each row group (a few large archives) its own task, so archives
+    # already expand in parallel without shuffling their bytes.
+    rows = archives.select("url", "fetched_at", archive_name("url").alias("archive"), "content")
     run = _expand_batches(dest.rstrip("/"), CHUNK_BYTES, suffixes)
     return rows.mapInPandas(run, MEMBER_SCHEMA)
 
@@ -189,9 +190,7 @@ def land_fetched(archives: DataFrame, dest: str) -> DataFrame:
     Pass :func:`latest_fetches` output so that the latest copy of an address
     is the one kept.
     """
-    rows = (archives.select("url", "fetched_at", archive_name("url").alias("archive"),
-                            "content")
-            .repartition("url"))
+    rows = archives.select("url", "fetched_at", archive_name("url").alias("archive"), "content")
     return rows.mapInPandas(_land_batches(dest.rstrip("/")), RECEIPT_SCHEMA)
 
 
