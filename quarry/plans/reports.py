@@ -270,12 +270,15 @@ def company_groups(company_raw: DataFrame, partner_raw: DataFrame,
     sits in.  ``components`` labels the resulting graph.
     """
     nodes = _company_keys(company_raw).select(F.col("cnpj").alias("id"))
+    person = ["name", "doc"]
+    # Distinct (person, company) pairs first: repeated rows collapse map-side
+    # before the join that drops keys naming no company.
     listed = (partner_raw.where(F.col("_c2").isNotNull() & F.col("_c3").isNotNull())
-              .select(F.struct("_c2", "_c3").alias("person"), F.col("_c0").alias("id"))
-              .join(nodes, "id", "left_semi").distinct())
-    hub = listed.groupBy("person").agg(F.min("id").alias("hub"))
-    edges = listed.join(hub, "person").select(F.col("id").alias("src"),
-                                              F.col("hub").alias("dst"))
+              .select(F.col("_c2").alias("name"), F.col("_c3").alias("doc"),
+                      F.col("_c0").alias("id"))
+              .distinct().join(nodes, "id", "left_semi"))
+    hub = listed.groupBy(*person).agg(F.min("id").alias("hub"))
+    edges = listed.join(hub, person).select(F.col("id").alias("src"), F.col("hub").alias("dst"))
     labels = components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
