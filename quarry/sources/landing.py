@@ -4,7 +4,11 @@ The registry is published as ZIP archives of headerless text files.  Spark has
 no ZIP codec, so each archive is opened by one Python task and its members are
 streamed out to the landing folder in bounded chunks; Spark's own text and CSV
 readers then split the members across tasks.  Archive bytes are never
-shuffled: each task expands the archives its scan split holds.
+shuffled: each task expands the archives its scan split holds, in Arrow
+batches cut at ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task holds
+a bounded number of archives in memory at a time.  A single archive larger
+than a binary value can hold (2 GiB) must be landed as a file and expanded
+with :func:`expand_archive_files`, which streams it from storage.
 
 Side effects inside tasks must survive retries: every file is written under a
 temporary name and renamed into place, so a re-run task rewrites the same
