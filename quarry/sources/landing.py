@@ -57,6 +57,12 @@ def latest_fetches(archives: DataFrame) -> DataFrame:
                          ["url", "fetched_at"], "left_semi")
 
 
+def storage_filesystem(uri: str):
+    """``(pyarrow filesystem, path)`` for a storage URI, as tasks use it."""
+    filesystem, _, _ = _worker_helpers()
+    return filesystem(uri)
+
+
 def _worker_helpers():
     """Helpers shipped to the tasks (nested so they pickle by value)."""
     import posixpath
@@ -69,7 +75,8 @@ def _worker_helpers():
         if uri.startswith("file:"):
             return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
         if "://" in uri:
-            return pafs.FileSystem.from_uri(uri)
+            # Hadoop's s3a scheme names the same object store pyarrow calls s3.
+            return pafs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", uri))
         return pafs.LocalFileSystem(), uri
 
     def write_atomic(fs, path: str, chunks) -> int:

@@ -81,3 +81,38 @@ def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """
     version_path = write_table(df, path, fmt)
     return df.sparkSession.read.format(fmt).load(version_path)
+
+
+class RunVersions:
+    """Versions this run wrote, so that superseded ones can be removed.
+
+    Long-running jobs (a stream replaces its tables every micro-batch) would
+    otherwise keep every version they ever wrote.  Only versions written by
+    this object's owner in this run are ever removed, and the newest ``keep``
+    of each table stay for readers that still hold them.  Versions from
+    earlier runs are never touched.
+    """
+
+    def __init__(self, keep: int = 2):
+        self.keep = max(1, keep)
+        self._written: dict[str, list[str]] = {}
+
+    def write(self, df: DataFrame, path: str, fmt: str = "parquet") -> str:
+        """:func:`write_table`, remembering the version and pruning older ones."""
+        data_path = write_table(df, path, fmt)
+        if fmt != "delta":
+            mine = self._written.setdefault(path.rstrip("/"), [])
+            mine.append(data_path)
+            while len(mine) > self.keep:
+                self._remove(path.rstrip("/"), mine.pop(0))
+        return data_path
+
+    @staticmethod
+    def _remove(path: str, data_path: str) -> None:
+        from quarry.sources.landing import storage_filesystem
+
+        version = data_path.rsplit("/v-", 1)[1]
+        fs, commits = storage_filesystem(f"{path}/{_COMMITS}/{version}")
+        fs.delete_dir(commits)  # the commit record first: readers never pick this version
+        fs, data = storage_filesystem(data_path)
+        fs.delete_dir(data)

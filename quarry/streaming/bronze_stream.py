@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from quarry.plans import refresh
 from quarry.session import run_id
 from quarry.sources.delimited import read_delimited
-from quarry.sources.tables import read_table, table_exists, write_table
+from quarry.sources.landing import storage_filesystem
+from quarry.sources.tables import RunVersions, read_table, table_exists
 
 LEDGER_SCHEMA = "member string, batch_id bigint, data_path string"
 RAW_SCHEMA = ", ".join(f"_c{i} string" for i in range(7))
@@ -34,9 +35,13 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
         [], LEDGER_SCHEMA)
 
 
-def ingest_batch(fetches: DataFrame, batch_id: int, root: str,
-                 dataset: str = "companies") -> None:
-    """Land one micro-batch of fetches and append its new members' records."""
+def ingest_batch(fetches: DataFrame, batch_id: int, root: str, dataset: str = "companies",
+                 versions: RunVersions | None = None) -> None:
+    """Land one micro-batch of fetches and append its new members' records.
+
+    The batch's landed member files are removed once their records are stored
+    (this run made them; the archives remain the source of truth).
+    """
     spark = fetches.sparkSession
     suffix = refresh.DATASETS[dataset]
     attempt = f"batch={batch_id}-{run_id()}"
@@ -51,7 +56,9 @@ def ingest_batch(fetches: DataFrame, batch_id: int, root: str,
     ledger = earlier.unionByName(new.select(
         "member", F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.lit(data_path).alias("data_path")))
-    write_table(ledger, f"{root}/ledger")
+    (versions or RunVersions()).write(ledger, f"{root}/ledger")
+    fs, landed = storage_filesystem(f"{root}/landing/{attempt}")
+    fs.delete_dir(landed)
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -72,9 +79,11 @@ def run_bronze_companies(spark: SparkSession, source: str, root: str,
     checkpoint lives under ``root`` so a restart resumes where it stopped.
     """
     schema = "url string, fetched_at timestamp, content binary"
+    versions = RunVersions()
     stream = spark.readStream.schema(schema).options(**(source_options or {})).parquet(source)
     query = (stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, root))
+             .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, root,
+                                                                versions=versions))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return read_bronze(spark, root)
