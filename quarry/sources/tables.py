@@ -55,6 +55,23 @@ def current_version(spark: SparkSession, path: str) -> tuple[str, str]:
     return newest[0]["version"], newest[0]["format"]
 
 
+def table_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every committed version of the table at ``path``, newest first.
+
+    Columns: ``version``, ``format``, ``data_path`` and ``current`` (true for
+    the version readers get).  Superseded versions are kept for readers that
+    still hold them; this listing is what an owner's retention policy acts on.
+    """
+    path = path.rstrip("/")
+    commits = (spark.read.schema("version string, format string")
+               .option("recursiveFileLookup", "true").json(f"{path}/{_COMMITS}"))
+    newest = commits.select(F.max("version")).scalar()
+    return (commits.select("version", "format",
+                           F.concat(F.lit(f"{path}/v-"), F.col("version")).alias("data_path"),
+                           (F.col("version") == newest).alias("current"))
+            .orderBy(F.col("version").desc()))
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the current version of the table at ``path``."""
     path = path.rstrip("/")

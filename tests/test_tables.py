@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import read_table, table_exists, write_table
+from quarry.sources.tables import read_table, table_exists, table_versions, write_table
 
 
 def test_overwrite_replaces_rows_and_schema(spark, scratch):
@@ -26,3 +26,14 @@ def test_failed_overwrite_keeps_previous_version(spark, scratch):
     with pytest.raises(Exception, match="boom"):
         write_table(failing, path)
     assert sorted(r.x for r in read_table(spark, path).collect()) == [1, 2]
+
+
+def test_versions_are_listed_newest_first(spark, scratch):
+    path = f"{scratch}/t"
+    for i in range(3):
+        write_table(spark.createDataFrame([(i,)], "x int"), path)
+    listed = table_versions(spark, path).collect()
+    assert [r.current for r in listed] == [True, False, False]
+    assert [r.version for r in listed] == sorted((r.version for r in listed), reverse=True)
+    newest = spark.read.parquet(listed[0].data_path).collect()
+    assert [r.x for r in newest] == [2]
