@@ -231,10 +231,11 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _report(fn, *tables):
+    """Wrap report ``fn`` (over DataFrames) as a job over the tables of a folder."""
     def run(spark: SparkSession, folder: str) -> DataFrame:
         return fn(*(read_source(spark, folder, t) for t in tables))
-    run.__name__ = fn.__name__
-    run.__doc__ = fn.__doc__
+    run.__name__ = run.__qualname__ = fn.__name__
+    run.__doc__ = f"{fn.__doc__}\n\nReads {', '.join(tables)} from ``folder``."
     return run
 
 
