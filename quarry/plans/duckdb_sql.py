@@ -298,3 +298,14 @@ FROM partner_raw p
 WHERE {_FOREIGN} AND _c0 IN (SELECT _c0 FROM company_raw WHERE _c0 IS NOT NULL)
 GROUP BY _c6
 """
+
+PARTNER_ENTRY_SPAN = """
+WITH d AS (SELECT _c0 AS cnpj,
+                  CAST(CASE WHEN regexp_full_match(_c5, '[0-9]{8}')
+                            THEN try_strptime(_c5, '%Y%m%d') END AS DATE) AS d
+           FROM partner_raw)
+SELECT cnpj, min(d) AS first_entry, max(d) AS last_entry, count(d) AS dated_rows,
+       count_if(d IS NULL) AS undated_rows
+FROM d WHERE cnpj IN (SELECT _c0 FROM company_raw WHERE _c0 IS NOT NULL)
+GROUP BY cnpj
+"""

@@ -273,3 +273,4 @@ def company_groups_shared_partners(spark: SparkSession, folder: str) -> DataFram
 partner_entry_years = _report(reports.partner_entry_years, "partner_raw")
 foreign_partner_countries = _report(reports.foreign_partner_countries, "company_raw",
                                     "partner_raw")
+partner_entry_span = _report(reports.partner_entry_span, "company_raw", "partner_raw")

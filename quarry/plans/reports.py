@@ -311,3 +311,18 @@ def foreign_partner_countries(company_raw: DataFrame, partner_raw: DataFrame) ->
     return (listed.groupBy(F.col("_c6").alias("country"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("_c0").alias("companies")))
+
+
+def partner_entry_span(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
+    """Per company key: first and last valid partner entry date, dated and undated rows.
+
+    Only partner rows whose key names a company count.  A date is valid when
+    ``_c5`` is an existing ``YYYYMMDD`` day; ``'00000000'``, other text and
+    NULL count as undated.
+    """
+    dated = partner_raw.select(F.col("_c0").alias("cnpj"), entry_date("_c5").alias("d"))
+    per_key = dated.groupBy("cnpj").agg(
+        F.min("d").alias("first_entry"), F.max("d").alias("last_entry"),
+        F.count("d").alias("dated_rows"),
+        F.count_if(F.col("d").isNull()).alias("undated_rows"))
+    return per_key.join(_company_keys(company_raw), "cnpj", "left_semi")
