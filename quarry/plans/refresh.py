@@ -30,7 +30,7 @@ from quarry.sources.delimited import (
     read_delimited,
     read_raw_lines,
 )
-from quarry.sources.landing import expand_archives, land_fetched, latest_fetches
+from quarry.sources.landing import expand_archives, latest_fetches
 from quarry.sources.tables import store
 
 DATASETS = {"companies": "EMPRECSV", "partners": "SOCIOCSV"}
