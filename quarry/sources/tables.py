@@ -11,8 +11,10 @@ small commit record is added after the data is complete:
 Readers take the newest committed version.  A failed write leaves no commit
 record, so readers keep seeing the previous version, and nothing of an earlier
 write (rows or schema) shows through a later one.  Superseded version folders
-are left in place for readers that still hold them; retention is up to the
-owner of the storage.  With ``fmt="delta"`` the Delta Lake writer is used
+are left in place for readers that still hold them; retention of versions from
+earlier runs is up to the owner of the storage (:func:`table_versions` lists
+them), while long-running jobs remove the versions they superseded themselves
+(:class:`RunVersions`).  With ``fmt="delta"`` the Delta Lake writer is used
 instead, which provides the same guarantee through its own log (the Delta
 package must be on the classpath).
 """
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import run_id
+from quarry.sources.landing import storage_filesystem
 
 _COMMITS = "_commits"
 
@@ -126,8 +129,6 @@ class RunVersions:
 
     @staticmethod
     def _remove(path: str, data_path: str) -> None:
-        from quarry.sources.landing import storage_filesystem
-
         version = data_path.rsplit("/v-", 1)[1]
         fs, commits = storage_filesystem(f"{path}/{_COMMITS}/{version}")
         fs.delete_dir(commits)  # the commit record first: readers never pick this version
