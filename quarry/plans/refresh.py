@@ -69,10 +69,16 @@ def route(listing: DataFrame, datasets: Mapping[str, str] = DATASETS) -> DataFra
 
 def member_paths(routed: DataFrame, dataset: str) -> list[str]:
     """Paths of one dataset's member files (a short list of file names)."""
-    paths = sorted(r["path"] for r in routed.where(F.col("dataset") == dataset)
-                   .select("path").collect())
-    if not paths:
-        raise FileNotFoundError(f"no landed member belongs to dataset {dataset!r}")
+    return _paths_by_dataset(routed, [dataset])[dataset]
+
+
+def _paths_by_dataset(routed: DataFrame, datasets) -> dict[str, list[str]]:
+    # One row per member file: a listing, not data.
+    rows = routed.select("dataset", "path").collect()
+    paths = {name: sorted(r["path"] for r in rows if r["dataset"] == name) for name in datasets}
+    for name, found in paths.items():
+        if not found:
+            raise FileNotFoundError(f"no landed member belongs to dataset {name!r}")
     return paths
 
 
@@ -93,7 +99,7 @@ def bronze_step(spark: SparkSession, routed: DataFrame, bronze_root: str,
     Every dataset must have at least one member; this is checked before any
     table is written.
     """
-    paths = {name: member_paths(routed, name) for name in DATASETS}
+    paths = _paths_by_dataset(routed, DATASETS)
     stored = {}
     for name, files in paths.items():
         stored[name] = store(read_delimited(spark, files), f"{bronze_root}/{name}", fmt)
