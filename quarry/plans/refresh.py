@@ -123,8 +123,8 @@ def bronze_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def dialect_disagreements(spark: SparkSession, routed: DataFrame, width: int = 7) -> DataFrame:
     """Records whose fields differ between the default and the corrected dialect.
 
-    Every line is read once as raw Latin-1 text and parsed twice, so the two
-    readings line up record by record.  Returns the dataset, member, the raw
+    Every line is read once as raw bytes and parsed twice, so the two readings
+    line up record by record.  Returns the dataset, member, the raw
     line, both readings and the positions that differ.
     """
     files = routed.select("dataset", "member", "path")
@@ -140,8 +140,8 @@ def dialect_disagreements(spark: SparkSession, routed: DataFrame, width: int = 7
     fields = [f"_c{i}" for i in range(width)]
     parsed = lines.select(
         F.element_at(F.split("file_path", "/"), -1).alias("file_name"), "line",
-        parse_line(F.col("line"), width, DEFAULT_DIALECT).alias("d"),
-        parse_line(F.col("line"), width, LATIN1_DIALECT).alias("c"))
+        parse_line(F.col("raw"), width, DEFAULT_DIALECT).alias("d"),
+        parse_line(F.col("raw"), width, LATIN1_DIALECT).alias("c"))
     default_fields = F.array(*(F.col(f"d.{f}") for f in fields))
     corrected_fields = F.array(*(F.col(f"c.{f}") for f in fields))
     differing = F.filter(F.array(*(F.when(~F.col(f"d.{f}").eqNullSafe(F.col(f"c.{f}")),

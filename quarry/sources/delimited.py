@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_DIALECT = {"sep": ";"}
 LATIN1_DIALECT = {"sep": ";", "encoding": "ISO-8859-1", "escape": '"'}
-# Control characters 1-4 in a row: never part of a line of text.
-LINE_KEEPING_SEPARATOR = "\u0001\u0002\u0003\u0004"
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str],
@@ -41,26 +39,32 @@ def positional_schema(width: int) -> str:
 
 
 def read_raw_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Every line as ISO-8859-1 text (one character per byte, nothing lost).
+    """Every line of the files with its exact bytes, for reading under several dialects.
 
-    ``line`` can be re-decoded under any dialect with :func:`parse_line`;
-    ``file_path`` names the file it came from.  Blank lines are dropped.
+    Columns: ``raw`` (the line's bytes, line end removed), ``line`` (the same
+    bytes as ISO-8859-1 text: one character per byte, nothing lost) and
+    ``file_path``.  Lines holding only blanks are dropped, as the CSV reader
+    drops them.  Spark's text reader keeps the bytes it reads unchanged, so
+    nothing is decoded until :func:`parse_line` applies a dialect.
     """
-    # No quoting, and a separator no text line contains, keep each line whole.
-    options = {"sep": LINE_KEEPING_SEPARATOR, "quote": "", "encoding": "ISO-8859-1",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    lines = (spark.read.options(**options).schema("line string")
-             .csv(paths if isinstance(paths, str) else list(paths)))
-    return (lines.select("line", F.col("_metadata.file_path").alias("file_path"))
-            .where(F.col("line").isNotNull() & (F.length(F.rtrim(F.col("line"))) > 0)))
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    raw = F.col("value").cast("binary")
+    return (lines.select(raw.alias("raw"), F.decode(raw, "ISO-8859-1").alias("line"),
+                         F.col("_metadata.file_path").alias("file_path"))
+            .where(~F.col("line").rlike(r"^[\x00-\x20]*$")))
 
 
-def parse_line(latin1_line: Column, width: int, dialect: dict) -> Column:
-    """Parse one raw line into a ``_c0.._c{width-1}`` struct under ``dialect``."""
+def parse_line(raw: Column, width: int, dialect: dict) -> Column:
+    """Parse one line's bytes into a ``_c0.._c{width-1}`` struct under ``dialect``.
+
+    Bytes are decoded as the dialect's encoding says; for UTF-8 they are handed
+    over as they are and, like the file reader, every invalid byte becomes
+    U+FFFD.
+    """
     options = {k: v for k, v in dialect.items() if k != "encoding"}
-    text = latin1_line
-    if dialect.get("encoding", "UTF-8").upper().replace("-", "") == "UTF8":
-        # Recover the original bytes and hand them to the parser as UTF-8 text;
-        # like the file reader, it turns each invalid byte into U+FFFD.
-        text = F.encode(latin1_line, "ISO-8859-1").cast("string")
+    encoding = dialect.get("encoding", "UTF-8")
+    if encoding.upper().replace("-", "") == "UTF8":
+        text = raw.cast("string")
+    else:
+        text = F.decode(raw, encoding)
     return F.from_csv(text, positional_schema(width), options)

@@ -55,11 +55,14 @@ def test_expand_stored_archive_files(spark, scratch):
 
 def test_raw_lines_are_kept_whole(spark, scratch):
     path = f"{scratch}/lines.SOCIOCSV"
-    lines = ['"a";"b\\";"c"', 'x;;"y""z";', '   lead and trail   ', "Ç;É"]
+    # Made-up lines, some deliberately corrupted with NUL bytes and stray quotes.
+    lines = ['"a";"b\\";"c"', 'x;;"y""z";', '   lead and trail   ', "Ç;É", "\x00start",
+             "mid\x00dle;\"q", "end\x00"]
     with open(path, "wb") as f:
-        f.write("\n".join(lines).encode("latin-1") + b"\n\n")
-    got = [r.line for r in read_raw_lines(spark, path).collect()]
-    assert got == lines
+        f.write("\r\n".join(lines).encode("latin-1") + b"\n\n  \n")
+    rows = read_raw_lines(spark, path).collect()
+    assert [r.line for r in rows] == lines
+    assert [bytes(r.raw) for r in rows] == [line.encode("latin-1") for line in lines]
 
 
 def test_dialect_disagreements_on_made_up_lines(spark, scratch):
