@@ -13,6 +13,8 @@ mode on or off.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,15 +53,24 @@ def replace_text(c: Column | str, old: str = ",", new: str = ".") -> Column:
     return F.replace(c, F.lit(old), F.lit(new))
 
 
-def locale_number(c: Column | str, decimal: str = ",", dtype: str = "float") -> Column:
+def locale_number(c: Column | str, decimal: str = ",", dtype: str = "float",
+                  grouping: str | None = None) -> Column:
     """Read a number written with ``decimal`` as its decimal point.
 
     Every ``decimal`` character becomes ``'.'``; the text must then be a plain
     decimal number (sign, digits, at most one '.', optional exponent) and is
-    rounded to ``dtype``.  ``'NaN'`` reads as NaN for floating types.  Thousands
-    separators are not accepted: ``'1.234,56'`` is NULL.
+    rounded to ``dtype``.  ``'NaN'`` reads as NaN for floating types.  By
+    default thousands separators are not accepted: ``'1.234,56'`` is NULL.
+    With ``grouping`` (a single character other than ``decimal``), digits
+    grouped in threes by it are accepted too (``'1.234.567,5'``); badly placed
+    separators (``'12.34,5'``) still give NULL.
     """
-    text = replace_text(c, decimal, ".") if decimal != "." else _col(c)
+    c = _col(c)
+    if grouping is not None:
+        g, d = re.escape(grouping), re.escape(decimal)
+        grouped = rf"^\s*[+-]?\d{{1,3}}({g}\d{{3}})+({d}\d*)?\s*$"
+        c = F.when(c.rlike(grouped), F.replace(c, F.lit(grouping), F.lit(""))).otherwise(c)
+    text = replace_text(c, decimal, ".") if decimal != "." else c
     number = F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast(dtype))
     if dtype in ("float", "double"):
         number = number.when(text.rlike(_NAN_TEXT), F.lit(float("nan")).cast(dtype))
@@ -67,13 +78,13 @@ def locale_number(c: Column | str, decimal: str = ",", dtype: str = "float") ->
 
 
 def locale_decimal(c: Column | str, decimal: str = ",", precision: int = 18,
-                   scale: int = 2) -> Column:
+                   scale: int = 2, grouping: str | None = None) -> Column:
     """Exact money type: like :func:`locale_number`, as ``decimal(p, s)``.
 
     Values are rounded half away from zero to ``scale`` places; values that
     need more integer digits than ``precision - scale`` and NaN give NULL.
     """
-    return locale_number(c, decimal, f"decimal({precision},{scale})")
+    return locale_number(c, decimal, f"decimal({precision},{scale})", grouping)
 
 
 def pad_left(c: Column | str, width: int, fill: str = "0") -> Column:

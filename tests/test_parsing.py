@@ -99,3 +99,16 @@ def test_lenient_int_is_matches_parsed_value(spark, texts):
         else:
             assert r.is3 == (r.n == 3), r.v
             assert r.is12 == (r.n == 12), r.v
+
+
+def test_grouping_separator_option(spark):
+    texts = ["1.234,56", "1.234.567,5", "12.34,5", "1234,5", "-1.000", ".123,4", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select(locale_decimal("v", grouping="."),
+                     locale_number("v", dtype="double", grouping="."),
+                     locale_number("v", dtype="double")).collect()
+    assert [r[0] for r in rows] == [Decimal("1234.56"), Decimal("1234567.50"), None,
+                                    Decimal("1234.50"), Decimal("-1000.00"), None, None]
+    assert [r[1] for r in rows] == [1234.56, 1234567.5, None, 1234.5, -1000.0, None, None]
+    # Without the option the registry reading stands: thousands dots give NULL.
+    assert [r[2] for r in rows] == [None, None, None, 1234.5, -1.0, None, None]
