@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import refresh
 from quarry.session import run_id
@@ -71,19 +72,28 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def run_bronze_companies(spark: SparkSession, source: str, root: str,
-                         source_options: dict | None = None) -> DataFrame:
-    """Ingest every fetch available at ``source``; return the bronze companies rows.
+def start_bronze_companies(spark: SparkSession, source: str, root: str,
+                           source_options: dict | None = None,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Start appending company records as fetches land at ``source``; return the query.
 
     ``source`` is a folder (or file pattern) of Parquet fetch rows; the
     checkpoint lives under ``root`` so a restart resumes where it stopped.
+    ``trigger`` takes the keyword of ``DataStreamWriter.trigger`` (for example
+    ``{"processingTime": "10 minutes"}``); the default processes what is there
+    and stops.
     """
     schema = "url string, fetched_at timestamp, content binary"
     versions = RunVersions()
     stream = spark.readStream.schema(schema).options(**(source_options or {})).parquet(source)
-    query = (stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, root,
+    return (stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+            .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, root,
                                                                 versions=versions))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_bronze_companies(spark: SparkSession, source: str, root: str,
+                         source_options: dict | None = None) -> DataFrame:
+    """Ingest every fetch available at ``source``; return the bronze companies rows."""
+    start_bronze_companies(spark, source, root, source_options).awaitTermination()
     return read_bronze(spark, root)
