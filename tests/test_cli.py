@@ -32,3 +32,12 @@ def test_refresh_needs_database_settings(spark, data_dir, monkeypatch):
     archives = os.path.join(data_dir, "sf0.001", "landing_archives.parquet")
     with pytest.raises(KeyError, match="POSTGRES_HOST"):
         main(["refresh", "--archives", archives], spark)
+
+
+def test_stream_rollup_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{folder}/partner_raw.parquet").write.parquet(f"{scratch}/in")
+    assert main(["stream", "rollup", "--source", f"{scratch}/in", "--root",
+                 f"{scratch}/s"], spark) == 0
+    assert spark_rows(read_table(spark, f"{scratch}/s/rollup")) == spark_rows(
+        rq.partner_rollup(spark, folder))
