@@ -26,6 +26,7 @@ from quarry.sources import jdbc
 from quarry.sources.delimited import (
     DEFAULT_DIALECT,
     LATIN1_DIALECT,
+    literal_path,
     parse_line,
     read_delimited,
     read_raw_lines,
@@ -75,7 +76,8 @@ def member_paths(routed: DataFrame, dataset: str) -> list[str]:
 def _paths_by_dataset(routed: DataFrame, datasets) -> dict[str, list[str]]:
     # One row per member file: a listing, not data.
     rows = routed.select("dataset", "path").collect()
-    paths = {name: sorted(r["path"] for r in rows if r["dataset"] == name) for name in datasets}
+    paths = {name: sorted(literal_path(r["path"]) for r in rows if r["dataset"] == name)
+             for name in datasets}
     for name, found in paths.items():
         if not found:
             raise FileNotFoundError(f"no landed member belongs to dataset {name!r}")
@@ -128,7 +130,8 @@ def dialect_disagreements(spark: SparkSession, routed: DataFrame, width: int = 7
     line, both readings and the positions that differ.
     """
     files = routed.select("dataset", "member", "path")
-    paths = [r["path"] for r in files.collect()]
+    # One row per member file: a listing, not data.
+    paths = [literal_path(r["path"]) for r in files.collect()]
     if not paths:
         return spark.createDataFrame([], "dataset string, member string, line string, "
                                          "default_fields array<string>, "

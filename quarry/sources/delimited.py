@@ -17,6 +17,7 @@ across many tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,15 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str],
     return spark.read.options(**options).csv(paths if isinstance(paths, str) else list(paths))
 
 
+def literal_path(path: str) -> str:
+    """Escape glob characters so that Spark reads exactly the file named ``path``.
+
+    Spark's readers expand ``* ? [ ] { }`` in paths; an archive member named
+    ``a[1].EMPRECSV`` would otherwise select ``a1.EMPRECSV`` instead.
+    """
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def positional_schema(width: int) -> str:
     return ", ".join(f"_c{i} string" for i in range(width))
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import refresh
 from quarry.session import run_id
-from quarry.sources.delimited import read_delimited
+from quarry.sources.delimited import literal_path, read_delimited
 from quarry.sources.landing import storage_filesystem
 from quarry.sources.tables import RunVersions, read_table, table_exists
 
@@ -50,7 +50,7 @@ def ingest_batch(fetches: DataFrame, batch_id: int, root: str, dataset: str = "c
     earlier = _ledger(spark, root).where(F.col("batch_id") < batch_id)
     new = (refresh.route(listing).where(F.col("dataset") == dataset)
            .join(earlier, "member", "left_anti"))
-    paths = sorted(r["path"] for r in new.select("path").collect())
+    paths = sorted(literal_path(r["path"]) for r in new.select("path").collect())
     data_path = f"{root}/data/{attempt}"
     if paths:
         read_delimited(spark, paths).write.mode("errorifexists").parquet(data_path)
