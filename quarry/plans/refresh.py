@@ -122,6 +122,11 @@ def bronze_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- dialects
 
+def _local_path(path) -> F.Column:
+    """A file path without a ``file:`` scheme, so local paths compare equal."""
+    return F.regexp_replace(path, r"^file:/+", "/")
+
+
 def dialect_disagreements(spark: SparkSession, routed: DataFrame, width: int = 7) -> DataFrame:
     """Records whose fields differ between the default and the corrected dialect.
 
@@ -138,11 +143,12 @@ def dialect_disagreements(spark: SparkSession, routed: DataFrame, width: int = 7
                                          "corrected_fields array<string>, "
                                          "differing array<int>")
     lines = read_raw_lines(spark, paths)
-    by_name = files.select("dataset", "member",
-                           F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    by_path = files.select("dataset", "member", _local_path(F.col("path")).alias("file"))
     fields = [f"_c{i}" for i in range(width)]
+    # Spark reports file paths as URIs (percent-encoded); decode them to match.
+    decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     parsed = lines.select(
-        F.element_at(F.split("file_path", "/"), -1).alias("file_name"), "line",
+        _local_path(decoded).alias("file"), "line",
         parse_line(F.col("raw"), width, DEFAULT_DIALECT).alias("d"),
         parse_line(F.col("raw"), width, LATIN1_DIALECT).alias("c"))
     default_fields = F.array(*(F.col(f"d.{f}") for f in fields))
@@ -150,11 +156,11 @@ def dialect_disagreements(spark: SparkSession, routed: DataFrame, width: int = 7
     differing = F.filter(F.array(*(F.when(~F.col(f"d.{f}").eqNullSafe(F.col(f"c.{f}")),
                                           F.lit(i)) for i, f in enumerate(fields))),
                          lambda x: x.isNotNull())
-    return (parsed.select("file_name", "line", default_fields.alias("default_fields"),
+    return (parsed.select("file", "line", default_fields.alias("default_fields"),
                           corrected_fields.alias("corrected_fields"),
                           differing.alias("differing"))
             .where(F.size("differing") > 0)
-            .join(bounded_broadcast(by_name, MAX_BROADCAST_MEMBERS), "file_name")
+            .join(bounded_broadcast(by_path, MAX_BROADCAST_MEMBERS), "file")
             .select("dataset", "member", "line", "default_fields", "corrected_fields",
                     "differing"))
 

@@ -90,3 +90,18 @@ def test_member_names_with_glob_characters_are_read_literally(spark):
     archives = spark.createDataFrame(rows, "url string, fetched_at timestamp, content binary")
     got = sorted(r._c0 for r in refresh.scan_dataset(spark, archives, "companies").collect())
     assert got == ["00000001", "00000002", "00000003"]
+
+
+def test_dialect_report_keeps_members_with_odd_names(spark, scratch):
+    # Made-up members: reserved URI characters in one name, and two members of
+    # the same file name in different folders of the archive.
+    line = '"01";"AÇO"\n'.encode("latin-1")
+    archive = zip_bytes({"co[1] x%+.EMPRECSV": line, "a/same.EMPRECSV": line,
+                         "b/same.EMPRECSV": line, "plain.EMPRECSV": line})
+    rows = [("https://example.test/C0.zip", T0, archive)]
+    archives = spark.createDataFrame(rows, "url string, fetched_at timestamp, content binary")
+    listing = refresh.land(archives, f"{scratch}/land")
+    found = sorted(r.member for r in
+                   refresh.dialect_disagreements(spark, refresh.route(listing), 2).collect())
+    assert found == sorted(["co[1] x%+.EMPRECSV", "a/same.EMPRECSV", "b/same.EMPRECSV",
+                            "plain.EMPRECSV"])
