@@ -105,3 +105,11 @@ def test_dialect_report_keeps_members_with_odd_names(spark, scratch):
                    refresh.dialect_disagreements(spark, refresh.route(listing), 2).collect())
     assert found == sorted(["co[1] x%+.EMPRECSV", "a/same.EMPRECSV", "b/same.EMPRECSV",
                             "plain.EMPRECSV"])
+
+
+def test_expand_archive_files_with_odd_file_names(spark, scratch):
+    os.makedirs(f"{scratch}/archives")
+    with open(f"{scratch}/archives/C 1%[x].zip", "wb") as f:
+        f.write(zip_bytes({"s.EMPRECSV": b'"1";"a"\n'}))
+    rows = expand_archive_files(spark, f"{scratch}/archives/*.zip", f"{scratch}/out").collect()
+    assert [(r.archive, r.member, r.records) for r in rows] == [("C 1%[x].zip", "s.EMPRECSV", 1)]
