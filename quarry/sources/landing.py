@@ -102,6 +102,7 @@ MEMBER_COLUMNS = ["url", "fetched_at", "archive", "member", "path", "n_bytes", "
 
 def _expander(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | None):
     """Task-side function extracting one open archive; returns its member rows."""
+    import re
     import zipfile
 
     filesystem, write_atomic, check_member_name = _worker_helpers()
@@ -122,21 +123,27 @@ def _expander(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | None):
         if carry.rstrip(b"\r"):
             counter[0] += 1
 
+    def safe(name: str) -> str:
+        return re.sub(r"[^A-Za-z0-9._-]", "_", name)
+
     def expand(url, fetched_at, archive: str, fileobj) -> list[tuple]:
+        # Members are stored under a position and a name of plain characters,
+        # so no path syntax (colons, glob characters, folders) reaches Spark's
+        # readers; the listing keeps each member's name as stored.
         rows = []
         with zipfile.ZipFile(fileobj) as zf:
             infos = [i for i in zf.infolist() if not i.is_dir()]
             for info in infos:
                 check_member_name(archive, info.filename)
-            for info in infos:
+            for position, info in enumerate(infos):
                 if suffixes is not None and not info.filename.endswith(suffixes):
                     continue
+                stored = f"{safe(archive)}/{position:05d}-{safe(info.filename)}"
                 counter = [0]
                 with zf.open(info) as stream:
-                    n = write_atomic(fs, f"{root}/{archive}/{info.filename}",
-                                     counted(stream, counter))
-                rows.append((url, fetched_at, archive, info.filename,
-                             f"{dest}/{archive}/{info.filename}", n, counter[0]))
+                    n = write_atomic(fs, f"{root}/{stored}", counted(stream, counter))
+                rows.append((url, fetched_at, archive, info.filename, f"{dest}/{stored}", n,
+                             counter[0]))
         return rows
 
     return expand
@@ -161,7 +168,7 @@ def _expand_batches(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | Non
 
 def expand_archives(archives: DataFrame, dest: str,
                     suffixes: tuple[str, ...] | None = None) -> DataFrame:
-    """Extract every member of every archive row into ``dest/<archive>/<member>``.
+    """Extract every member of every archive row into ``dest/<archive>/``.
 
     ``archives`` has ``url``, ``fetched_at`` and ``content`` (the ZIP bytes).
     Returns one row per member: url, fetched_at, archive, member, path,

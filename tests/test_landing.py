@@ -85,11 +85,12 @@ def test_member_names_with_glob_characters_are_read_literally(spark):
     # Made-up members whose names would select each other as glob patterns.
     archive = zip_bytes({"co[1].EMPRECSV": b'"00000001";"A"\n',
                          "co1.EMPRECSV": b'"00000002";"B"\n',
-                         "co{2}.EMPRECSV": b'"00000003";"C"\n'})
+                         "co{2}.EMPRECSV": b'"00000003";"C"\n',
+                         "co:4.EMPRECSV": b'"00000004";"D"\n'})
     rows = [("https://example.test/C0.zip", T0, archive)]
     archives = spark.createDataFrame(rows, "url string, fetched_at timestamp, content binary")
     got = sorted(r._c0 for r in refresh.scan_dataset(spark, archives, "companies").collect())
-    assert got == ["00000001", "00000002", "00000003"]
+    assert got == ["00000001", "00000002", "00000003", "00000004"]
 
 
 def test_dialect_report_keeps_members_with_odd_names(spark, scratch):
