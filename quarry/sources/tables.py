@@ -21,6 +21,8 @@ package must be on the classpath).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from quarry.session import run_id
 from quarry.sources.landing import storage_filesystem
 
 _COMMITS = "_commits"
+log = logging.getLogger(__name__)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -130,7 +133,11 @@ class RunVersions:
     @staticmethod
     def _remove(path: str, data_path: str) -> None:
         version = data_path.rsplit("/v-", 1)[1]
-        fs, commits = storage_filesystem(f"{path}/{_COMMITS}/{version}")
-        fs.delete_dir(commits)  # the commit record first: readers never pick this version
-        fs, data = storage_filesystem(data_path)
-        fs.delete_dir(data)
+        try:
+            fs, commits = storage_filesystem(f"{path}/{_COMMITS}/{version}")
+            fs.delete_dir(commits)  # the commit record first: readers never pick this version
+            fs, data = storage_filesystem(data_path)
+            fs.delete_dir(data)
+        except Exception as err:
+            # Housekeeping only: the table stays correct, it just keeps the version.
+            log.warning("could not remove superseded version %s: %s", data_path, err)

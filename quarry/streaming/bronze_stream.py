@@ -16,6 +16,8 @@ are recognised from the ledger entries of batches before ``n``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from quarry.sources.tables import RunVersions, read_table, table_exists
 
 LEDGER_SCHEMA = "member string, batch_id bigint, data_path string"
 RAW_SCHEMA = ", ".join(f"_c{i} string" for i in range(7))
+log = logging.getLogger(__name__)
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +61,12 @@ def ingest_batch(fetches: DataFrame, batch_id: int, root: str, dataset: str = "c
         "member", F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.lit(data_path).alias("data_path")))
     (versions or RunVersions()).write(ledger, f"{root}/ledger")
-    fs, landed = storage_filesystem(f"{root}/landing/{attempt}")
-    fs.delete_dir(landed)
+    try:
+        fs, landed = storage_filesystem(f"{root}/landing/{attempt}")
+        fs.delete_dir(landed)
+    except Exception as err:
+        # Housekeeping only: the records are stored; the landed copies may stay.
+        log.warning("could not remove landed files of %s: %s", attempt, err)
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
