@@ -36,7 +36,7 @@ FROM partner_raw GROUP BY _c0
 
 # One row per company row: the published indicators plus raw size and legal form.
 _GOLD_ROWS = f"""
-SELECT c._c0 AS cnpj, c._c2 AS legal_form_raw, c._c5 AS cod_porte,
+SELECT c._c0 AS cnpj, c._c2 AS legal_form_raw, c._c3 AS officer_role_raw, c._c5 AS cod_porte,
        coalesce(p.qtde_socios, 0) AS qtde_socios,
        coalesce(p.flag_socio_estrangeiro, false) AS flag_socio_estrangeiro,
        coalesce(c._c5 = '03' AND coalesce(p.qtde_socios, 0) > 1, false) AS doc_alvo
@@ -309,3 +309,10 @@ SELECT cnpj, min(d) AS first_entry, max(d) AS last_entry, count(d) AS dated_rows
 FROM d WHERE cnpj IN (SELECT _c0 FROM company_raw WHERE _c0 IS NOT NULL)
 GROUP BY cnpj
 """
+
+INDICATORS_BY_OFFICER_ROLE = f"""
+SELECT {lenient_int_sql('officer_role_raw')} AS qualificacao_responsavel, count(*) AS companies,
+       sum(qtde_socios) AS partners, count_if(flag_socio_estrangeiro) AS with_foreign,
+       count_if(doc_alvo) AS targets
+FROM ({_GOLD_ROWS}) GROUP BY 1
+"""

@@ -274,3 +274,5 @@ partner_entry_years = _report(reports.partner_entry_years, "partner_raw")
 foreign_partner_countries = _report(reports.foreign_partner_countries, "company_raw",
                                     "partner_raw")
 partner_entry_span = _report(reports.partner_entry_span, "company_raw", "partner_raw")
+indicators_by_officer_role = _report(reports.indicators_by_officer_role, "company_raw",
+                                     "partner_raw")

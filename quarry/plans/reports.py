@@ -37,10 +37,10 @@ def _company_keys(company_raw: DataFrame) -> DataFrame:
 
 
 def gold(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
-    """Gold rows with the company's raw size and legal-form text alongside."""
+    """Gold rows with the company's raw size, legal-form and officer-role text alongside."""
     companies = company_raw.select(
         F.col("_c0").alias("cnpj"), F.col("_c2").alias("legal_form_raw"),
-        F.col("_c5").alias("cod_porte"))
+        F.col("_c3").alias("officer_role_raw"), F.col("_c5").alias("cod_porte"))
     return reg.classify_targets(reg.enrich_companies(companies, reg.partner_rollup_raw(partner_raw)))
 
 
@@ -166,6 +166,13 @@ def indicators_by_legal_form(company_raw: DataFrame, partner_raw: DataFrame) ->
     return _indicator_totals(g, "natureza_juridica").drop("targets")
 
 
+def indicators_by_officer_role(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
+    """Gold indicator totals per parsed responsible-officer role code (NULL one group)."""
+    g = gold(company_raw, partner_raw).withColumn(
+        "qualificacao_responsavel", lenient_int("officer_role_raw"))
+    return _indicator_totals(g, "qualificacao_responsavel")
+
+
 def gold_totals(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
     """One row of totals over the gold rows, for a quick check of a refresh."""
     return gold(company_raw, partner_raw).agg(
