@@ -12,16 +12,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.cross_entropy import cross_entropy_difference
 from quarry.llm.decontamination import contaminated_documents
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_pieces, token_pieces
+from quarry.llm.page_text import page_texts
 from quarry.llm.personal_data import personal_data
 from quarry.llm.toxicity import held_out, learn_toxicity, score_toxicity
+from quarry.llm.url_filter import judge_urls
 from quarry.llm.word_pieces import token_counts
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.7
 
+#: Hosts with all their subdomains, paths, and what becomes of the pages under them.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -77,3 +85,30 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
           for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(certain), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled good, against all documents.
+
+    Good documents that are held out take no part in the target model, so their
+    scores show how well it generalises.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    good = docs.join(labels.where((F.col("quality") == 1) & ~held_out()), "doc_id", "left_semi")
+    return cross_entropy_difference(docs, good)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be used, by its address and by its host's links."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages"), rules)
