@@ -84,8 +84,7 @@ def silver_companies(spark: SparkSession, folder: str,
     """Conform company_raw, replace the silver companies table, return its rows."""
     bronze = read_source(spark, folder, "company_raw")
     require_rows({"company_raw": bronze})
-    path = table_path(spark, "registry", "silver",
-                      "companies_decimal" if money_as_decimal else "companies")
+    path = table_path(spark, "registry", "silver", "companies")
     return store(reg.silver_companies(bronze, money_as_decimal), path)
 
 

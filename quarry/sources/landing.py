@@ -3,9 +3,8 @@
 The registry is published as ZIP archives of headerless text files.  Spark has
 no ZIP codec, so each archive is opened by one Python task and its members are
 streamed out to the landing folder in bounded chunks; Spark's own text and CSV
-readers then split the members across tasks.  Archive bytes are never
-shuffled: each task expands the archives its scan split holds, in Arrow
-batches cut at ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task holds
+readers then split the members across tasks.  Archives are first dealt over as
+many tasks as there are archives, so they expand in parallel, in Arrow batches cut at ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task holds
 a bounded number of archives in memory at a time.  A single archive larger
 than a binary value can hold (2 GiB) must be landed as a file and expanded
 with :func:`expand_archive_files`, which streams it from storage.
@@ -16,12 +15,13 @@ final file and readers never see half a file.  The landing folder must be
 shared storage on a cluster (any filesystem ``pyarrow.fs`` understands:
 local, HDFS, S3, GCS).
 
-Task functions import only the standard library, pandas and pyarrow, and
+Task functions import only the standard library, numpy, pandas and pyarrow, and
 this module is pickled by value, so executors need no copy of the package.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
 
 from pyspark import cloudpickle
@@ -34,7 +34,9 @@ RECEIPT_SCHEMA = ("url string, fetched_at timestamp, archive string, path string
                   "n_bytes long")
 MEMBER_SCHEMA = ("url string, fetched_at timestamp, archive string, member string, "
                  "path string, n_bytes long, records long")
-CHUNK_BYTES = 8 * 1024
+CHUNK_BYTES = 1 << 20
+# Most tasks that the archives of one job are spread over.
+MAX_TASKS = 10_000
 # Upper bound on distinct archive addresses for which the latest-fetch table
 # is broadcast; beyond it the filter becomes a shuffle join.
 MAX_BROADCAST_URLS = 100_000
@@ -45,6 +47,15 @@ def archive_name(url: Column | str) -> Column:
     return F.substring_index(F.col(url) if isinstance(url, str) else url, "/", -1)
 
 
+def spread(rows: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` archives (or addresses) over as many tasks, so they are handled in parallel.
+
+    Moving the compressed bytes once costs less than unpacking all of them in
+    the few tasks that scan a small table.
+    """
+    return rows.repartition(max(1, min(count, MAX_TASKS)))
+
+
 def latest_fetches(archives: DataFrame) -> DataFrame:
     """Keep, for every ``url``, only the row(s) with the latest ``fetched_at``.
 
@@ -97,6 +108,11 @@ def _worker_helpers():
     return filesystem, write_atomic, check_member_name
 
 
+def address_folder(url: str) -> str:
+    """A folder name of an address's own: archives of other addresses may share its file name."""
+    return hashlib.sha256(url.encode()).hexdigest()[:32]
+
+
 MEMBER_COLUMNS = ["url", "fetched_at", "archive", "member", "path", "n_bytes", "records"]
 
 
@@ -105,23 +121,24 @@ def _expander(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | None):
     import re
     import zipfile
 
+    import numpy as np
+
     filesystem, write_atomic, check_member_name = _worker_helpers()
     fs, root = filesystem(dest)
 
     def counted(stream, counter):
         # Yields the member's bytes and counts non-empty lines on the way
         # (LF or CRLF ends; a final line end adds no record).
-        carry = b""
-        while True:
-            chunk = stream.read(chunk_bytes)
-            if not chunk:
-                break
-            lines = (carry + chunk).split(b"\n")
-            carry = lines.pop()
-            counter[0] += sum(1 for line in lines if line.rstrip(b"\r"))
+        unfinished = False
+        while chunk := stream.read(chunk_bytes):
+            data = np.frombuffer(chunk.translate(None, b"\r"), np.uint8)
+            if len(data):
+                ends = data == 10
+                before = np.concatenate([[not unfinished], ends[:-1]])
+                counter[0] += int(np.count_nonzero(ends & ~before))
+                unfinished = not ends[-1]
             yield chunk
-        if carry.rstrip(b"\r"):
-            counter[0] += 1
+        counter[0] += unfinished
 
     def safe(name: str) -> str:
         return re.sub(r"[^A-Za-z0-9._-]", "_", name)
@@ -138,7 +155,7 @@ def _expander(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | None):
             for position, info in enumerate(infos):
                 if suffixes is not None and not info.filename.endswith(suffixes):
                     continue
-                stored = f"{safe(archive)}/{position:05d}-{safe(info.filename)}"
+                stored = f"{address_folder(url)}/{position:05d}-{safe(info.filename)}"
                 counter = [0]
                 with zf.open(info) as stream:
                     n = write_atomic(fs, f"{root}/{stored}", counted(stream, counter))
@@ -168,7 +185,7 @@ def _expand_batches(dest: str, chunk_bytes: int, suffixes: tuple[str, ...] | Non
 
 def expand_archives(archives: DataFrame, dest: str,
                     suffixes: tuple[str, ...] | None = None) -> DataFrame:
-    """Extract every member of every archive row into ``dest/<archive>/``.
+    """Extract every member of every archive row into a folder of its address under ``dest``.
 
     ``archives`` has ``url``, ``fetched_at`` and ``content`` (the ZIP bytes).
     Returns one row per member: url, fetched_at, archive, member, path,
@@ -178,10 +195,8 @@ def expand_archives(archives: DataFrame, dest: str,
     extracted (every name is still checked).  The result is lazy: materialise
     it once (e.g. write it as a table), since every evaluation extracts again.
     """
-    # No repartition: the archive bytes stay where the scan put them.  Parquet
-    # gives each row group (a few large archives) its own task, so archives
-    # already expand in parallel without shuffling their bytes.
-    rows = archives.select("url", "fetched_at", archive_name("url").alias("archive"), "content")
+    rows = spread(archives.select("url", "fetched_at", archive_name("url").alias("archive"), "content"),
+                  archives.select("url").count())
     run = _expand_batches(dest.rstrip("/"), CHUNK_BYTES, suffixes)
     return rows.mapInPandas(run, MEMBER_SCHEMA)
 
@@ -196,19 +211,21 @@ def _land_batches(dest: str):
             out = []
             for url, fetched_at, archive, content in zip(
                     batch["url"], batch["fetched_at"], batch["archive"], batch["content"]):
-                n = write_atomic(fs, f"{root}/{archive}", [content])
-                out.append((url, fetched_at, archive, f"{dest}/{archive}", n))
+                stored = f"{address_folder(url)}/{archive}"
+                n = write_atomic(fs, f"{root}/{stored}", [content])
+                out.append((url, fetched_at, archive, f"{dest}/{stored}", n))
             yield pd.DataFrame(out, columns=["url", "fetched_at", "archive", "path", "n_bytes"])
     return run
 
 
 def land_fetched(archives: DataFrame, dest: str) -> DataFrame:
-    """Store fetched archive bytes as ``dest/<last url segment>``, one receipt each.
+    """Store fetched archive bytes as ``dest/<folder of the address>/<last url segment>``, one receipt each.
 
     Pass :func:`latest_fetches` output so that the latest copy of an address
     is the one kept.
     """
-    rows = archives.select("url", "fetched_at", archive_name("url").alias("archive"), "content")
+    rows = spread(archives.select("url", "fetched_at", archive_name("url").alias("archive"), "content"),
+                  archives.select("url").count())
     return rows.mapInPandas(_land_batches(dest.rstrip("/")), RECEIPT_SCHEMA)
 
 
@@ -232,22 +249,24 @@ def _fetch_batches(dest: str, headers: dict, timeout: float, chunk_bytes: int):
                     if status is not None and status >= 400:
                         raise OSError(f"fetching {url} failed with HTTP {status}")
                     chunks = iter(lambda: response.read(chunk_bytes), b"")
-                    n = write_atomic(fs, f"{root}/{name}", chunks)
-                out.append((url, fetched_at, name, f"{dest}/{name}", n))
+                    stored = f"{address_folder(url)}/{name}"
+                    n = write_atomic(fs, f"{root}/{stored}", chunks)
+                out.append((url, fetched_at, name, f"{dest}/{stored}", n))
             yield pd.DataFrame(out, columns=["url", "fetched_at", "archive", "path", "n_bytes"])
     return run
 
 
 def fetch(manifest: DataFrame, dest: str, headers: dict | None = None,
           timeout: float = 300.0) -> DataFrame:
-    """Download every ``url`` of ``manifest`` to ``dest/<last path segment>``.
+    """Download every ``url`` of ``manifest`` to ``dest/<folder of the address>/<last path segment>``.
 
-    Executors stream the bodies in 8 KiB chunks; an HTTP error or an
+    Executors stream the bodies in chunks, one task per address; an HTTP error or an
     unreachable address fails the job.  ``http(s)://``, ``ftp://`` and
     ``file://`` addresses work.  Returns one receipt per address.
     """
     headers = {"User-Agent": "Mozilla/5.0", **(headers or {})}
-    urls = manifest.select("url").distinct().repartition("url")
+    urls = manifest.select("url").distinct()
+    urls = spread(urls, urls.count())
     return urls.mapInPandas(_fetch_batches(dest.rstrip("/"), headers, timeout, CHUNK_BYTES),
                             RECEIPT_SCHEMA)
 
@@ -260,8 +279,8 @@ def expand_archive_files(spark: SparkSession, pattern: str, dest: str) -> DataFr
     streams the members out, so an archive never has to fit in memory.
     """
     paths = (spark.read.format("binaryFile").load(pattern)
-             .select(F.col("path").alias("url"), F.col("modificationTime").alias("fetched_at"))
-             .repartition("url"))
+             .select(F.col("path").alias("url"), F.col("modificationTime").alias("fetched_at")))
+    paths = spread(paths, paths.count())
 
     def run(batches, dest=dest.rstrip("/"), chunk_bytes=CHUNK_BYTES):
         import pandas as pd

@@ -6,10 +6,11 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import refresh
 from quarry.sources.delimited import read_raw_lines
-from quarry.sources.landing import expand_archive_files, fetch
+from quarry.sources.landing import expand_archive_files, expand_archives, fetch
 
 T0 = datetime.datetime(2026, 11, 3, 10, 0, 0)
 
@@ -29,13 +30,41 @@ def test_fetch_copies_each_address(spark, scratch):
         with open(f"{scratch}/remote/{name}", "wb") as f:
             f.write(data)
     manifest = spark.createDataFrame([(f"file://{scratch}/remote/{n}",) for n in payloads], "url string")
-    receipts = {r.archive: r.n_bytes for r in fetch(manifest, f"{scratch}/landing").collect()}
-    assert receipts == {n: len(d) for n, d in payloads.items()}
+    receipts = {r.archive: r for r in fetch(manifest, f"{scratch}/landing").collect()}
+    assert {n: r.n_bytes for n, r in receipts.items()} == {n: len(d) for n, d in payloads.items()}
     for name, data in payloads.items():
-        with open(f"{scratch}/landing/{name}", "rb") as f:
+        with open(receipts[name].path, "rb") as f:
             assert f.read() == data
 
 
+def test_archives_of_one_name_stay_apart(spark, scratch):
+    """Two months, and two names that differ in one unusual character."""
+    rows = [(f"https://x.example/{url}", datetime.datetime(2026, 11, day), bytearray(zip_bytes({member: text})))
+            for url, day, member, text in [("2026-10/C0.zip", 1, "K.EMPRECSV", b"old"), ("2026-11/C0.zip", 2, "K.EMPRECSV", b"new"),
+                                           ("C 0.zip", 3, "K 1.EMPRECSV", b"A1"), ("C_0.zip", 4, "K_1.EMPRECSV", b"B1")]]
+    for order in (rows, rows[::-1]):
+        archives = spark.createDataFrame(order, "url string, fetched_at timestamp, content binary")
+        found = {}
+        for r in expand_archives(archives, f"{scratch}/{order[0][0][-5]}{len(order[0][0])}").collect():
+            with open(r.path, "rb") as f:
+                found[r.url[18:]] = f.read()
+        assert found == {"2026-10/C0.zip": b"old", "2026-11/C0.zip": b"new", "C 0.zip": b"A1", "C_0.zip": b"B1"}
+
+
+def test_archives_are_spread_over_tasks(spark, scratch):
+    archives = spark.createDataFrame(
+        [(f"https://x.example/{k}.zip", datetime.datetime(2026, 11, 1), bytearray(zip_bytes({"a": b"1"}))) for k in range(32)],
+        "url string, fetched_at timestamp, content binary").coalesce(1)
+    assert expand_archives(archives, scratch).select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_a_long_line_is_counted_once(spark, scratch):
+    data = b"x" * 8_000_000 + b"\r\n\r\n" + b"y" * 3_000_000
+    archives = spark.createDataFrame([("https://x.example/a.zip", datetime.datetime(2026, 11, 1), bytearray(zip_bytes({"a": data})))],
+                                     "url string, fetched_at timestamp, content binary")
+    assert [(r.records, r.n_bytes) for r in expand_archives(archives, scratch).collect()] == [(2, len(data))]
+
+
 def test_fetch_of_missing_source_fails(spark, scratch):
     manifest = spark.createDataFrame([(f"file://{scratch}/nowhere.zip",)], "url string")
     with pytest.raises(Exception):
