@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.llm.storage import shared
 from quarry.llm.words import ALPHANUMERIC, hash_words, mix, text_slices
 
-WORDS, PAIRS = 1 << 20, 1 << 22
+WORDS, PAIRS = 1 << 18, 1 << 20
 LEAST_COUNT = 3
 #: Weight of the shorter context, in observations.
 BACK_OFF = 20.0
@@ -39,11 +39,10 @@ def _pairs(words: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> tuple[n
     return word, before, (both & np.uint64(PAIRS - 1)).astype(np.int64)
 
 
-def _nonzero(table: int, counts: np.ndarray) -> pa.RecordBatch:
-    used = np.flatnonzero(counts.any(axis=0))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(used), table, np.int32)), pa.array(used), *(pa.array(c[used]) for c in counts)],
-        ["of", "bucket", "target", "background"])
+def _nonzero(counts: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)],
+                                      ["bucket", "target", "background"])
 
 
 def _count(sent) -> Callable:
@@ -62,22 +61,18 @@ def _count(sent) -> Callable:
                     _, before, both = _pairs(words.hashes, words.offsets, sent.value)
                     np.add.at(single, (side, before), 1)
                     np.add.at(double, (side, both), 1)
-        yield _nonzero(0, single)
-        if sent:
-            yield _nonzero(1, double)
+        yield _nonzero(np.concatenate([single, double], axis=1))
     return run
 
 
-def _gather(texts: DataFrame, sent, sizes: tuple[int, ...]) -> list[np.ndarray]:
-    """Add up the counts of all tasks."""
-    summed = (texts.mapInArrow(_count(sent), "of int, bucket long, target long, background long")
-              .groupBy("of", "bucket").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-    tables = [np.zeros((2, n), np.float32) for n in sizes]
-    for of, table in enumerate(tables):
-        found = summed.where(F.col("of") == of).select(
-            F.col("bucket").cast("int"), F.col("target").cast("float"), F.col("background").cast("float")).toArrow()
-        table[:, found["bucket"].to_numpy()] = found["target"].to_numpy(), found["background"].to_numpy()
-    return tables
+def _gather(texts: DataFrame, sent, size: int) -> np.ndarray:
+    """Add up the counts of all tasks: contexts first, then word pairs."""
+    found = (texts.mapInArrow(_count(sent), "bucket int, target long, background long")
+             .groupBy("bucket").agg(F.sum("target").cast("float").alias("target"),
+                                    F.sum("background").cast("float").alias("background")).toArrow())
+    table = np.zeros((2, size), np.float32)
+    table[:, found["bucket"].to_numpy()] = found["target"].to_numpy(), found["background"].to_numpy()
+    return table
 
 
 def _score(sent) -> Callable:
@@ -111,11 +106,11 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
 
     spark = docs.sparkSession
     texts = side(target, True).unionByName(side(docs if background is None else background, False))
-    (counts,) = _gather(texts, None, (WORDS + 1,))
+    counts = _gather(texts, None, WORDS + 1)
     known = counts.sum(axis=0) >= LEAST_COUNT
     single = np.where(known, counts, 0)
     single[:, 0] += np.where(known, 0, counts).sum(axis=1)
-    contexts, double = _gather(texts, shared(spark, known), (WORDS + 1, PAIRS))
+    contexts, double = np.split(_gather(texts, shared(spark, known), WORDS + 1 + PAIRS), [WORDS + 1], axis=1)
     kind = docs.schema[id_column].dataType.simpleString()
     return (docs.select(F.struct(F.col(id_column).alias("id")).alias("row"), F.col(text_column).alias("text"))
             .mapInArrow(_score(shared(spark, (known, single, contexts, double))),
