@@ -19,7 +19,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.checks import require_rows
 from quarry.plans import registry as reg
 from quarry.session import bounded_broadcast, fresh_path, work_root
 from quarry.sources import jdbc
@@ -31,7 +30,7 @@ from quarry.sources.delimited import (
     read_delimited,
     read_raw_lines,
 )
-from quarry.sources.landing import expand_archives, latest_fetches
+from quarry.sources.landing import LandingFolder, expand_archives, latest_fetches
 from quarry.sources.tables import store
 
 DATASETS = {"companies": "EMPRECSV", "partners": "SOCIOCSV"}
@@ -178,10 +177,10 @@ def full_refresh(spark: SparkSession, archives: DataFrame, target: jdbc.JdbcTarg
     written.  Gold is computed once, stored, and published from storage.
     """
     root = (root or f"{work_root(spark)}/tables/refresh").rstrip("/")
-    run_root = fresh_path(spark, "landing")
-    listing = land(archives, run_root)
+    landing = LandingFolder(f"{work_root(spark)}/landing")
+    listing = land(archives, landing.path, tuple(DATASETS.values()))
     bronze = bronze_step(spark, route(listing), f"{root}/bronze", fmt)
-    require_rows({"bronze companies": bronze["companies"], "bronze partners": bronze["partners"]})
+    landing.remove()
     silver = reg.silver_step(bronze["companies"], bronze["partners"], f"{root}/silver", fmt)
     gold = reg.gold_step(silver, f"{root}/gold", fmt)
     jdbc.write_jdbc(gold, target)

@@ -28,11 +28,17 @@ LATIN1_DIALECT = {"sep": ";", "encoding": "ISO-8859-1", "escape": '"'}
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str],
-                   dialect: dict | None = None) -> DataFrame:
-    """All-string positional records from one or more files or globs."""
+                   dialect: dict | None = None, width: int | None = None) -> DataFrame:
+    """All-string positional records from one or more files or globs.
+
+    Without ``width`` the first record decides how many fields there are.
+    """
     options = dict(DEFAULT_DIALECT if dialect is None else dialect)
     options.setdefault("inferSchema", "false")
-    return spark.read.options(**options).csv(paths if isinstance(paths, str) else list(paths))
+    reader = spark.read.options(**options)
+    if width is not None:
+        reader = reader.schema(positional_schema(width))
+    return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
 def literal_path(path: str) -> str:

@@ -22,13 +22,16 @@ this module is pickled by value, so executors need no copy of the package.
 from __future__ import annotations
 
 import hashlib
+import logging
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import bounded_broadcast
+from quarry.session import bounded_broadcast, run_id
+
+log = logging.getLogger(__name__)
 
 RECEIPT_SCHEMA = ("url string, fetched_at timestamp, archive string, path string, "
                   "n_bytes long")
@@ -42,6 +45,25 @@ MAX_TASKS = 10_000
 MAX_BROADCAST_URLS = 100_000
 
 
+class LandingFolder:
+    """A new folder below ``parent`` for the files that one run lands.
+
+    They are copies of what the archives hold, so :meth:`remove` deletes the
+    folder, and nothing else, once their records are stored.
+    """
+
+    def __init__(self, parent: str):
+        self.path = f"{parent}/{run_id()}"
+
+    def remove(self) -> None:
+        try:
+            fs, folder = storage_filesystem(self.path)
+            fs.delete_dir(folder)
+        except Exception as err:
+            # Housekeeping only: the records are stored; the landed copies may stay.
+            log.warning("could not remove landed files in %s: %s", self.path, err)
+
+
 def archive_name(url: Column | str) -> Column:
     """The last '/'-separated segment of an address."""
     return F.substring_index(F.col(url) if isinstance(url, str) else url, "/", -1)

@@ -16,8 +16,6 @@ are recognised from the ledger entries of batches before ``n``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,12 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans import refresh
 from quarry.session import run_id
 from quarry.sources.delimited import literal_path, read_delimited
-from quarry.sources.landing import storage_filesystem
+from quarry.sources.landing import LandingFolder
 from quarry.sources.tables import RunVersions, read_table, table_exists
 
 LEDGER_SCHEMA = "member string, batch_id bigint, data_path string"
 RAW_SCHEMA = ", ".join(f"_c{i} string" for i in range(7))
-log = logging.getLogger(__name__)
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +46,8 @@ def ingest_batch(fetches: DataFrame, batch_id: int, root: str, dataset: str = "c
     spark = fetches.sparkSession
     suffix = refresh.DATASETS[dataset]
     attempt = f"batch={batch_id}-{run_id()}"
-    listing = refresh.land(fetches, f"{root}/landing/{attempt}", (suffix,))
+    landing = LandingFolder(f"{root}/landing")
+    listing = refresh.land(fetches, landing.path, (suffix,))
     earlier = _ledger(spark, root).where(F.col("batch_id") < batch_id)
     new = (refresh.route(listing).where(F.col("dataset") == dataset)
            .join(earlier, "member", "left_anti"))
@@ -61,12 +59,7 @@ def ingest_batch(fetches: DataFrame, batch_id: int, root: str, dataset: str = "c
         "member", F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.lit(data_path).alias("data_path")))
     (versions or RunVersions()).write(ledger, f"{root}/ledger")
-    try:
-        fs, landed = storage_filesystem(f"{root}/landing/{attempt}")
-        fs.delete_dir(landed)
-    except Exception as err:
-        # Housekeeping only: the records are stored; the landed copies may stay.
-        log.warning("could not remove landed files of %s: %s", attempt, err)
+    landing.remove()
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
