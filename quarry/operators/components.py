@@ -1,10 +1,12 @@
 """Connected components of a large, possibly skewed graph, as DataFrame jobs.
 
 Alternating *large-star* and *small-star* rounds (Kiveris et al., "Connected
-Components in MapReduce and Beyond", SoCC 2014).  Every round is a grouped
+Components in MapReduce and Beyond", SoCC 2014).  Every step is a grouped
 ``min`` and one equi-join, so a node with millions of neighbours is reduced
-map-side and its join partition can be split by adaptive skew handling; no
-round emits the pairs of a neighbourhood.  The edge set shrinks towards a
+map-side.  The minimum is checkpointed before the join: only then can adaptive
+execution split the join partition of such a node, as a join straight on an
+aggregate of the same key must keep the key in one task.  No
+step emits the pairs of a neighbourhood.  The edge set shrinks towards a
 forest of stars whose centres are the smallest node of each component; the
 loop ends as soon as the edges form such a forest.  Each round is checkpointed
 to the session's checkpoint folder, which cuts the lineage so a lost executor
@@ -36,7 +38,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``a`` to the smallest node around ``a``."""
     n = _both_ways(e)
     low = n.groupBy("a").agg(F.min("b").alias("m")).select(
-        "a", F.least("a", "m").alias("m"))
+        "a", F.least("a", "m").alias("m")).checkpoint()
     out = n.where(F.col("b") > F.col("a")).join(low, "a").select(
         F.col("b").alias("src"), F.col("m").alias("dst"))
     # Repeats are harmless to the small-star step that follows, which removes them.
@@ -45,7 +47,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link ``a`` and its smaller neighbours to the smallest of them."""
-    low = e.groupBy("u").agg(F.min("v").alias("m"))
+    low = e.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     out = e.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
         low.select(F.col("u").alias("src"), F.col("m").alias("dst")))
     return _orient(out)

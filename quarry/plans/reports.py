@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import count_present, lenient_int, locale_number
 from quarry.plans import registry as reg
+from quarry.session import work_root
 
 RAW_COLUMNS = [f"_c{i}" for i in range(7)]
 
@@ -275,19 +276,24 @@ def company_groups(company_raw: DataFrame, partner_raw: DataFrame,
     partner is linked to the smallest company key of that partner, which keeps
     the edge count linear in the partner rows however many companies one person
     sits in.  ``components`` labels the resulting graph.
+
+    A company with very many partners, a person in very many companies and a very
+    large group are all hot join keys.  What they join is either not aggregated or
+    checkpointed first, so that adaptive execution can split them.
     """
-    nodes = _company_keys(company_raw).select(F.col("cnpj").alias("id"))
+    work_root(company_raw.sparkSession)  # makes sure a checkpoint folder is set
+    keys = company_raw.where(F.col("_c0").isNotNull()).select(F.col("_c0").alias("id"))
     person = ["name", "doc"]
     # Distinct (person, company) pairs first: repeated rows collapse map-side
     # before the join that drops keys naming no company.
     listed = (partner_raw.where(F.col("_c2").isNotNull() & F.col("_c3").isNotNull())
               .select(F.col("_c2").alias("name"), F.col("_c3").alias("doc"),
                       F.col("_c0").alias("id"))
-              .distinct().join(nodes, "id", "left_semi"))
-    hub = listed.groupBy(*person).agg(F.min("id").alias("hub"))
+              .distinct().join(keys, "id", "left_semi").checkpoint())
+    hub = listed.groupBy(*person).agg(F.min("id").alias("hub")).checkpoint()
     edges = listed.join(hub, person).select(F.col("id").alias("src"), F.col("hub").alias("dst"))
-    labels = components(nodes, edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    labels = components(keys, edges).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
     return labels.join(sizes, "component").select(
         F.col("id").alias("cnpj"), F.col("component").alias("group_id"), "group_size")
 
@@ -312,12 +318,10 @@ def foreign_partner_countries(company_raw: DataFrame, partner_raw: DataFrame) ->
     Only partner rows whose key names a company count; the country code is
     taken verbatim (NULL its own group).
     """
-    foreign = partner_raw.where(reg.is_foreign_text("_c1"))
-    companies = company_raw.select("_c0")
-    listed = foreign.join(companies, "_c0", "left_semi")
-    return (listed.groupBy(F.col("_c6").alias("country"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("_c0").alias("companies")))
+    per_company = (partner_raw.where(reg.is_foreign_text("_c1"))
+                   .groupBy("_c0", F.col("_c6").alias("country")).agg(F.count(F.lit(1)).alias("rows")))
+    listed = per_company.join(company_raw.select("_c0"), "_c0", "left_semi")
+    return listed.groupBy("country").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("companies"))
 
 
 def partner_entry_span(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:

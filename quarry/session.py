@@ -19,7 +19,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, plus ``/quarry``."""
+    """The shared folder named by ``spark.checkpoint.dir``, plus ``/quarry``.
+
+    The address has its scheme even where the setting has none, so Python tasks
+    look for it in the same storage as Spark does.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
         raise RuntimeError(
@@ -30,8 +34,11 @@ def work_root(spark: SparkSession) -> str:
     except Exception:
         # Spark Connect sessions have no SparkContext; the server applies the setting.
         context = None
-    if context is not None and context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    if context is not None:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        # Spark resolves the setting and adds a folder of its own for the session.
+        root = context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     return root.rstrip("/") + "/quarry"
 
 
