@@ -9,7 +9,9 @@ numbers without a country code are kept if their score, raised by words such as
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
 _LOCAL_PHONE = re.compile(r"[0-9]{2,4}(?:[ .-][0-9]{2,4}){2,4}")
 
 Span = tuple[str, int, int, float]
@@ -84,34 +87,40 @@ def _iban(text: str, start: int) -> tuple[int, int] | None:
     return None
 
 
-def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
-    for start, end in _emails(text):
-        yield "email", start, end
-    taken = []
+def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
+    """Confirmed numbers: phones with a country code, IP addresses, cards and bank accounts."""
     for found in _PHONE.finditer(text):
         if 8 <= len(_digits(found.group())) <= 15:
-            taken.append(found.span())
             yield "phone", *found.span()
-    for zone in _NUMERIC.finditer(text):
-        start, end = zone.span()
-        if end - start < 7:
-            continue
-        own = [s for s in taken if s[0] < end and s[1] > start]
-        for found in _IP.finditer(text, start, end):
+    for zone in _long_zones(text):
+        for found in _IP.finditer(text, *zone):
             if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.group().split(".")):
-                own.append(found.span())
                 yield "ip", *found.span()
-        for found in _CARD.finditer(text, start, end):
+        for found in _CARD.finditer(text, *zone):
             if found.end() - found.start() >= 16 and 16 <= len(number := _digits(found.group())) <= 19 and luhn(number):
-                own.append(found.span())
                 yield "card", *found.span()
-        if start > 1 and (account := _iban(text, start - 2)):
-            own.append(account)
+    for found in _IBAN_START.finditer(text):
+        if account := _iban(text, found.start()):
             yield "iban", *account
-        for found in _LOCAL_PHONE.finditer(text, start, end):
-            a, b = found.span()
-            if 8 <= len(_digits(found.group())) <= 15 and all(b <= x or a >= y for x, y in own):
-                yield "local_phone", a, b
+
+
+def _long_zones(text: str) -> Iterator[tuple[int, int]]:
+    """Where digits and their separators stand in runs that are long enough for any number looked for."""
+    return (zone.span() for zone in _NUMERIC.finditer(text) if zone.end() - zone.start() >= 7)
+
+
+def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
+    for start, end in _emails(text):
+        yield "email", start, end
+    numbers = list(_numbers(text))
+    yield from numbers
+    # A phone number without a country code must not overlap what is confirmed.
+    taken = sorted((start, end) for _, start, end in numbers)
+    starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
+    for zone in _long_zones(text):
+        for found in _LOCAL_PHONE.finditer(text, *zone):
+            if 8 <= len(_digits(found.group())) <= 15 and reach[bisect_left(starts, found.end())] <= found.start():
+                yield "local_phone", *found.span()
 
 
 def find_spans(text: str) -> list[Span]:
