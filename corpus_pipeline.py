@@ -23,8 +23,9 @@ from quarry.llm.toxicity import held_out, learn_toxicity, score_toxicity
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that score as toxic; the labels of held-out documents are not used."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    scored = score_toxicity(docs, learn_toxicity(docs, labels), score_column="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
+    score = max(docs.columns, key=len) + "_toxicity"  # longer than every column's name, so it is free
+    scored = score_toxicity(docs, learn_toxicity(docs, labels), score_column=score)
+    return scored.where(F.col(score) < TOXIC_FROM).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +42,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put placeholders in the place of personal data; all documents stay."""
-    found = personal_data(docs, redacted=True).withColumnRenamed("redacted", "text")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Put placeholders in the place of personal data; all documents stay, with their new length in ``n_chars``."""
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    found = personal_data(docs.select(others, "text"), redacted=True)
+    new = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
+    return found.select(*(new.get(c, F.col(f"others.{c}")).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

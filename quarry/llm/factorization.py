@@ -52,7 +52,7 @@ def fit(features: np.ndarray, owners: np.ndarray, rows: np.ndarray, labels: np.n
             slope = np.bincount(rows, own * sums[owners, f], count) - pull * column + decay * column / count
             seen_factors[:, f] += slope ** 2
             model.factors[:, f] = column - rate / 4 * slope / np.sqrt(seen_factors[:, f])
-        pull += decay * model.weights / count
+        pull = pull + decay * model.weights / count
         seen_weights += pull ** 2
         model.weights -= rate * pull / np.sqrt(seen_weights)
         seen_bias += error.sum() ** 2

@@ -86,3 +86,18 @@ def test_pipeline_stages_take_effect(spark, folder):
     assert docs.where("doc_id = 244").first().text.endswith(" <email>")
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} == clean | {244}
+
+
+def test_pipeline_stages_take_odd_tables(spark, folder):
+    """Columns that operators use themselves, nulls in any column, repeated rows, and no rows."""
+    names = ["row", "id", "label", "spans", "redacted", "_toxicity", "score", "node", "component_id", "kept", "others"]
+    docs = spark.createDataFrame([(1, None, None), (None, "some words", 3), (4, "", 1), (4, "", 1), (5, "to me@mail.example", 9)],
+                                 "doc_id long, text string, n_chars long").select("*", *(F.lit(n).alias(n) for n in names))
+    for table, rows in ((docs, 5), (docs.where("false"), 0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, table, folder)
+            assert left.columns == docs.columns and left.count() == rows
+            assert left.where(" or ".join(f"{n} != '{n}'" for n in names)).isEmpty()
+        assert corpus_pipeline.pack(spark, table, folder).count() == rows
+    redacted = corpus_pipeline.replace_personal_data(spark, docs, folder).where("doc_id = 5").first()
+    assert (redacted.text, redacted.n_chars) == ("to <email>", 10)
