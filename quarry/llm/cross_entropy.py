@@ -2,13 +2,15 @@
 
 Two word n-gram models are counted over whole tables, one from target texts and one
 from the background.  Both use one vocabulary: the words that occur often enough in
-either; all others are one unknown word.  A document's score is the mean, over its
-words, of the background model's surprise minus the target model's; higher means
+both together; all others are one unknown word.  A document's score is the mean, over
+its words, of the background model's surprise minus the target model's; higher means
 closer to the target.
 
-Counts live in tables of fixed size that are indexed by hashes, so neither what a task
-gathers nor what the executors receive grows beyond them.  A longer context falls
-back to a shorter one where it has been seen little.
+Texts are gathered into chunks, and each chunk asks once for the counts of its distinct
+words and then of its distinct word pairs.  The questions are dealt out by ranges of
+64-bit hashes, more ranges the more words there are, so counts are exact at any
+size, no task holds all of them, and a common word weighs no more than a rare one.  A
+longer context falls back to a shorter one where it has been seen little.
 """
 
 from __future__ import annotations
@@ -17,79 +19,164 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import shared
+from quarry.llm.storage import stored
 from quarry.llm.words import ALPHANUMERIC, hash_words, mix, text_slices
 
-WORDS, PAIRS = 1 << 18, 1 << 20
+#: Words in a chunk, and at most about as many in a range of hashes.
+CHUNK_WORDS, RANGE_WORDS = 1 << 21, 1 << 22
 LEAST_COUNT = 3
 #: Weight of the shorter context, in observations.
 BACK_OFF = 20.0
+#: What the texts of a chunk are for.
+TARGET, BACKGROUND, SCORED = 1, 2, 4
+#: Stand for rare words and for the start of a text in word pairs.
+_UNKNOWN, _START = np.uint64(0), np.uint64(1)
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+
+_ASKED = "chunk long, role int, range int, keys binary, counts binary"
+_TOLD = ("chunk long, role int, range int, target binary, background binary, "
+         "known long, rare_target long, rare_background long")
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit values, all first bytes before all second bytes and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size * 8, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(kind).ravel()
+
+
+def _chunks(role: int) -> Callable:
+    """Gather texts into chunks; a word becomes its place among the chunk's distinct words, the most frequent first."""
+    def chunk(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        rows, hashes, sizes = zip(*parts)
+        distinct, words, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        distinct, words = distinct[order], np.argsort(order)[words]  # small numbers pack better
+        rows, sizes = pa.concat_arrays(rows), np.concatenate(sizes).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([role << 60 | TaskContext.get().partitionId() << 28 | number]), pa.array([role], pa.int32()),
+             pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), pa.array([_pack(sizes)]),
+             pa.array([_pack(distinct)]), pa.array([_pack(words.astype(np.int64))]), pa.array([len(words)]),
+             pa.array([np.count_nonzero(sizes)])],
+            ["chunk", "role", "rows", "sizes", "distinct", "words", "n_words", "n_texts"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size, number = [], 0, 0
+        for batch in batches:
+            for start, end in text_slices(batch.column(1)):
+                words = hash_words(batch.column(1).slice(start, end - start), ALPHANUMERIC)
+                parts.append((batch.column(0).slice(start, end - start), words.hashes, np.diff(words.offsets)))
+                size += len(words.hashes)
+                if size >= CHUNK_WORDS:
+                    yield chunk(number, parts)
+                    parts, size, number = [], 0, number + 1
+        if parts:
+            yield chunk(number, parts)
+    return run
 
-def _pairs(words: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of the words (0: unknown), of the words before them, and of both together."""
-    word = (words & np.uint64(WORDS - 1)).astype(np.int64)
-    word[~known[word]] = 0
-    before = np.roll(word, 1)
-    before[offsets[:-1][np.diff(offsets) > 0]] = WORDS  # a text's first word follows its start
-    both = mix((before.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64))
-    return word, before, (both & np.uint64(PAIRS - 1)).astype(np.int64)
+
+def _ask(row: dict, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Deal sorted distinct keys and their counts out to the ranges of hashes."""
+    firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    bounds = np.append(np.searchsorted(keys, firsts), len(keys))
+    used = np.flatnonzero(np.diff(bounds))
+    parts = [slice(bounds[k], bounds[k + 1]) for k in used]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([row["chunk"]] * len(used), pa.int64()), pa.array([row["role"]] * len(used), pa.int32()),
+         pa.array(used, pa.int32()), pa.array([_pack(keys[p]) for p in parts], pa.binary()),
+         pa.array([_pack(counts[p]) for p in parts], pa.binary())], ["chunk", "role", "range", "keys", "counts"])
 
 
-def _nonzero(counts: np.ndarray) -> pa.RecordBatch:
-    used = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)],
-                                      ["bucket", "target", "background"])
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Add up the counts of one range, and tell every chunk those of its keys; the first row sums up the range."""
+    keys = [_unpack(k, np.uint64) for k in asked["keys"].to_pylist()]
+    counts = np.concatenate([_unpack(c) for c in asked["counts"].to_pylist()])
+    role = np.repeat(asked["role"].to_numpy(), [len(k) for k in keys])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sides = [np.bincount(place, np.where(role & side, counts, 0), len(distinct)).astype(np.int64)
+             for side in (TARGET, BACKGROUND)]
+    rare = sides[0] + sides[1] < LEAST_COUNT
+    places = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
+    sums = [np.count_nonzero(~rare), *(int(side[rare].sum()) for side in sides)]
+    return pa.table([asked["chunk"], asked["role"], asked["range"],
+                     *(pa.array([_pack(side[p]) for p in places], pa.binary()) for side in sides),
+                     *(pa.array([n] + [0] * (len(keys) - 1), pa.int64()) for n in sums)],
+                    names=[part.split()[0] for part in _TOLD.split(", ")])
 
 
-def _count(sent) -> Callable:
-    """Word counts if no vocabulary is given; else counts of contexts and of word pairs."""
+def _by_chunk(told: DataFrame, name: str) -> DataFrame:
+    return told.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("range", "target", "background"))).alias(name))
+
+
+def _totals(told: list[dict] | None) -> np.ndarray:
+    """Target and background counts of a chunk's keys, in the order of the keys."""
+    return np.array([np.concatenate([np.empty(0, np.int64), *(_unpack(part[side]) for part in told or [])])
+                     for side in ("target", "background")])
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for k in range(len(batch)):
+            yield {name: column[k] if name == "rows" else column[k].as_py()
+                   for name, column in zip(batch.schema.names, batch.columns)}
+
+
+def _ask_words(bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, double = np.zeros((2, WORDS + 1), np.int64), np.zeros((2, PAIRS if sent else 0), np.int64)
-        for batch in batches:
-            target = batch.column(0).to_numpy(zero_copy_only=False)
-            for start, end in text_slices(batch.column(1)):
-                words = hash_words(batch.column(1).slice(start, end - start), ALPHANUMERIC)
-                side = np.repeat(~target[start:end], np.diff(words.offsets)).astype(np.int64)
-                if sent is None:
-                    word = (words.hashes & np.uint64(WORDS - 1)).astype(np.int64)
-                    np.add.at(single, (side, word), 1)
-                else:
-                    _, before, both = _pairs(words.hashes, words.offsets, sent.value)
-                    np.add.at(single, (side, before), 1)
-                    np.add.at(double, (side, both), 1)
-        yield _nonzero(np.concatenate([single, double], axis=1))
+        for row in _each(batches):
+            distinct = _unpack(row["distinct"], np.uint64)
+            order = np.argsort(distinct)
+            counts = np.bincount(_unpack(row["words"]), minlength=len(distinct))
+            yield from _ask(row, distinct[order], counts[order], bits)
     return run
 
 
-def _gather(texts: DataFrame, sent, size: int) -> np.ndarray:
-    """Add up the counts of all tasks: contexts first, then word pairs."""
-    found = (texts.mapInArrow(_count(sent), "bucket int, target long, background long")
-             .groupBy("bucket").agg(F.sum("target").cast("float").alias("target"),
-                                    F.sum("background").cast("float").alias("background")).toArrow())
-    table = np.zeros((2, size), np.float32)
-    table[:, found["bucket"].to_numpy()] = found["target"].to_numpy(), found["background"].to_numpy()
-    return table
+def _pairs(row: dict) -> tuple[np.ndarray, ...]:
+    """Sizes of the texts, where they start, their words, the counts of distinct words, which are known, and word pairs."""
+    sizes, words, distinct = _unpack(row["sizes"]), _unpack(row["words"]), _unpack(row["distinct"], np.uint64)
+    counts = _totals(row["word_counts"])[:, np.argsort(np.argsort(distinct))]
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    known = counts.sum(axis=0) >= LEAST_COUNT
+    word = np.where(known, distinct, _UNKNOWN)[words]
+    before = np.roll(word, 1)
+    before[starts] = _START
+    return sizes, starts, words, counts, known, mix(before * _PAIR + word)
 
 
-def _score(sent) -> Callable:
+def _ask_pairs(bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, single, contexts, double = sent.value
-        total = single.sum(axis=1, keepdims=True)
-        for batch in batches:
-            for start, end in text_slices(batch.column(1)):
-                words = hash_words(batch.column(1).slice(start, end - start), ALPHANUMERIC)
-                word, before, both = _pairs(words.hashes, words.offsets, known)
-                shorter = (single[:, word] + 1) / (total + WORDS)
-                likely = (double[:, both] + BACK_OFF * shorter) / (contexts[:, before] + BACK_OFF)
-                gain = np.concatenate([[0], np.cumsum(np.log(likely[0]) - np.log(likely[1]), dtype=np.float64)])
-                sizes = np.diff(words.offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.array(sizes),
-                     pa.array(np.diff(gain[words.offsets]) / np.maximum(sizes, 1))], ["row", "n_words", "score"])
+        for row in _each(batches):
+            yield from _ask(row, *np.unique(_pairs(row)[-1], return_counts=True), bits)
+    return run
+
+
+def _score(n_words: np.ndarray, n_texts: np.ndarray, rare: np.ndarray, vocabulary: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            sizes, starts, words, counts, known, pairs = _pairs(row)
+            place = np.unique(pairs, return_inverse=True)[1]
+            gain = np.zeros(len(words) + 1)
+            for sign, single, double, total, texts, unknown in zip(
+                    (1, -1), counts, _totals(row["pair_counts"]), n_words, n_texts, rare):
+                single = np.where(known, single, unknown)[words]
+                context = np.roll(single, 1)
+                context[starts] = texts
+                shorter = (single + 1) / (total + vocabulary)
+                gain[1:] += sign * np.log((double[place] + BACK_OFF * shorter) / (context + BACK_OFF))
+            ends = np.cumsum(sizes)
+            gain = np.cumsum(gain)
+            yield pa.RecordBatch.from_arrays(
+                [row["rows"].values, pa.array(sizes), pa.array((gain[ends] - gain[ends - sizes]) / np.maximum(sizes, 1))],
+                ["row", "n_words", "score"])
     return run
 
 
@@ -101,18 +188,32 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
     column; all their rows count.  Returns one row per row of ``docs``: the id, ``n_words``
     and ``score`` in nats per word.  Texts that are null or have no words score 0.
     """
-    def side(texts: DataFrame, is_target: bool) -> DataFrame:
-        return texts.select(F.lit(is_target).alias("target"), F.col(text_column).alias("text"))
-
-    spark = docs.sparkSession
-    texts = side(target, True).unionByName(side(docs if background is None else background, False))
-    counts = _gather(texts, None, WORDS + 1)
-    known = counts.sum(axis=0) >= LEAST_COUNT
-    single = np.where(known, counts, 0)
-    single[:, 0] += np.where(known, 0, counts).sum(axis=1)
-    contexts, double = np.split(_gather(texts, shared(spark, known), WORDS + 1 + PAIRS), [WORDS + 1], axis=1)
     kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.struct(F.col(id_column).alias("id")).alias("row"), F.col(text_column).alias("text"))
-            .mapInArrow(_score(shared(spark, (known, single, contexts, double))),
+
+    def chunks(texts: DataFrame, role: int) -> DataFrame:
+        row = F.col(id_column) if role & SCORED else F.lit(None).cast(kind)
+        return texts.select(F.struct(row.alias("id")).alias("row"), F.col(text_column).alias("text")).mapInArrow(
+            _chunks(role), f"chunk long, role int, rows array<struct<id:{kind}>>, sizes binary, distinct binary, "
+                           "words binary, n_words long, n_texts long")
+
+    texts = chunks(docs, SCORED if background is not None else SCORED | BACKGROUND).unionByName(chunks(target, TARGET))
+    if background is not None:
+        texts = texts.unionByName(chunks(background, BACKGROUND))
+    texts = stored(texts, "text_chunks")
+    sums = texts.agg(F.sum("n_words"), *(F.sum(F.when(F.col("role").bitwiseAND(side) != 0, F.col(n)).otherwise(0))
+                                         for n in ("n_words", "n_texts") for side in (TARGET, BACKGROUND))).first()
+    every, *sums = (n or 0 for n in sums)
+    bits = max(1, (every // RANGE_WORDS).bit_length())
+
+    asked = texts.select("chunk", "role", "distinct", "words").mapInArrow(_ask_words(bits), _ASKED)
+    told = stored(asked.groupBy("range").applyInArrow(_add_up, _TOLD), "word_counts")
+    known, *rare = (n or 0 for n in told.agg(F.sum("known"), F.sum("rare_target"), F.sum("rare_background")).first())
+    texts = texts.join(_by_chunk(told, "word_counts"), "chunk", "left")
+
+    asked = texts.select("chunk", "role", "sizes", "distinct", "words", "word_counts").mapInArrow(_ask_pairs(bits), _ASKED)
+    told = asked.groupBy("range").applyInArrow(_add_up, _TOLD).where(F.col("role") >= SCORED)
+    return (texts.where(F.col("role") >= SCORED).join(_by_chunk(told, "pair_counts"), "chunk", "left")
+            .select("rows", "sizes", "distinct", "words", "word_counts", "pair_counts")
+            .mapInArrow(_score(np.array(sums[:2]), np.array(sums[2:]), np.array(rare), known + 1),
                         f"row struct<id:{kind}>, n_words long, score double")
             .select(F.col("row.id").alias(id_column), "n_words", "score"))

@@ -19,7 +19,6 @@ from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_pieces, token_pieces
 from quarry.llm.page_text import page_texts
 from quarry.llm.personal_data import personal_data
-from quarry.llm.storage import stored
 from quarry.llm.toxicity import held_out, learn_toxicity, score_toxicity
 from quarry.llm.url_filter import judge_urls
 from quarry.llm.word_pieces import token_counts
@@ -101,8 +100,7 @@ def quality_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     good = docs.join(labels.where((F.col("quality") == 1) & ~held_out()), "doc_id", "left_semi")
-    # The model reads them twice; the join moves whole texts and should run once.
-    return cross_entropy_difference(docs, stored(good.select("text"), "good_texts"))
+    return cross_entropy_difference(docs, good.select("text"))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
