@@ -1,9 +1,10 @@
 """URL verdicts from host and path rules, and from the link graph where no rule fits.
 
 Trust flows from trusted hosts along links (personalised PageRank), distrust flows
-from blocked hosts against them: whoever links to blocked hosts is suspect.  A page
-that no rule covers is blocked if its host's distrust reaches a threshold and
-exceeds its trust.
+from blocked hosts against them: whoever links to blocked hosts is suspect.  Distrust
+is a mean over a host's own links, so it does not matter how many others link to
+the same blocked host.  A page that no rule covers is blocked if its host's distrust
+reaches a threshold and exceeds its trust.
 
 Links between the same two hosts are added up before anything else, so the rounds
 work on host pairs, not on pages.
@@ -36,22 +37,27 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS,
+              mean: bool = False) -> DataFrame:
     """Personalised PageRank over weighted links, as ``host, score``.
 
     ``seeds`` has distinct ``host`` values.  Every seed sends out a score of 1 in each
     round; a host passes on ``damping`` of what it gets, divided by the weights of
-    its links.  The rounds end when no score changes by :data:`SETTLED` any more.
+    its links.  With ``mean``, a host gets ``damping`` times the mean score of the hosts
+    that link to it, weighted by links, and seeds keep a score of 1.  The rounds end
+    when no score changes by :data:`SETTLED` any more.
     """
     work_root(links.sparkSession)
-    total = links.groupBy("src").agg(F.sum("links").alias("total")).checkpoint()
-    shares = links.join(total, "src").select("src", "dst", (F.col("links") / F.col("total")).alias("share")).checkpoint()
+    divided = "dst" if mean else "src"
+    total = links.groupBy(divided).agg(F.sum("links").alias("total")).checkpoint()
+    shares = links.join(total, divided).select("src", "dst", (F.col("links") / F.col("total")).alias("share")).checkpoint()
     start = seeds.select("host", F.lit(1.0).alias("score")).checkpoint()
     scores = start
     for _ in range(rounds):
         passed = (shares.join(scores.withColumnRenamed("host", "src"), "src")
                   .select(F.col("dst").alias("host"), (F.col("share") * F.col("score") * damping).alias("score")))
-        new = passed.unionByName(start).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
+        score = F.least(F.sum("score"), F.lit(1.0)) if mean else F.sum("score")
+        new = passed.unionByName(start).groupBy("host").agg(score.alias("score")).checkpoint()
         change = (new.join(scores.withColumnRenamed("score", "before"), "host", "left")
                   .agg(F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0])
         scores = new
@@ -97,7 +103,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     trusted = F.exists("rules", lambda r: r["verdict"] == "allow") & ~blocked
     trust = propagate(links, known.where(trusted).select("host"))
     against = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
-    distrust = propagate(against, known.where(blocked).select("host"))
+    distrust = propagate(against, known.where(blocked).select("host"), mean=True)
     hosts = (known.join(trust.withColumnRenamed("score", "trust"), "host", "full")
              .join(distrust.withColumnRenamed("score", "distrust"), "host", "full")
              .select("host", "rules", F.coalesce("trust", F.lit(0.0)).alias("trust"),

@@ -39,6 +39,14 @@ def test_urls_follow_rules_then_links(spark):
                      6: ("", "", None, "allow"), 7: ("good.org", "/fr/", "org/fr/", "allow"), 8: ("net", "", None, "block")}
 
 
+def test_many_linkers_do_not_hide_each_other(spark):
+    rules = spark.createDataFrame([("spam.net", "/", "block")], "host string, path string, verdict string")
+    rows = [(k, f"http://h{k}.com/", '<a href="http://spam.net/">') for k in range(30)]
+    rows += [(30, "http://news.com/", '<a href="http://spam.net/">' + "".join(f'<a href="http://n{k}.org/">' for k in range(9)))]
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
+    assert found == {k: "block" for k in range(30)} | {30: "allow"}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)
