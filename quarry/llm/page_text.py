@@ -1,7 +1,8 @@
 """The main text of web pages, from container paths that the pages of a host agree on.
 
 Every page scores its containers by the text they hold outside links and away from
-menus, notices and the like, and votes for the path of the best one.  A path names
+menus, notices and the like, and votes for the path of the best one, widened to the
+article or parent that holds more text beside it.  A path names
 tags with their classes; digits in class names are left out, so numbered variants
 fall together.  Spark counts the votes of each host, and every page is then read
 again under its host's winning path.  A page that has no such container uses its
@@ -122,11 +123,31 @@ def _container(nodes: list[_Node], node: int) -> int:
     return node
 
 
+def _widened(nodes: list[_Node], path: str, sizes: dict[str, float]) -> str:
+    """The path of the article or main part around a container; without one, that of the parent with the most text."""
+    at = next(k for k, node in enumerate(nodes) if node.path == path and node.tag in CONTAINERS)
+    above = []
+    while at:
+        above.append(nodes[at].path)
+        if nodes[at].tag in _FAVOURED:
+            return nodes[at].path
+        at = _container(nodes, nodes[at].parent)
+    return max(above, key=lambda p: sizes.get(p, 0))
+
+
 def best_path(nodes: list[_Node], texts: list[tuple[int, str, bool]]) -> str:
-    """The path of the container with the most text; what a container holds counts half for its parent."""
+    """The path of the main text: the container with the most text, and what encloses it and more text.
+
+    What a container holds counts half for its parent when they compete.
+    """
+    sizes: dict[str, float] = {}
     for node, text, link in texts:
         if text and not nodes[node].skipped:
-            size = len(text.strip()) * (-0.5 if link else 1)
+            size = len(text.strip()) * (-0.5 if link and nodes[node].tag != "h1" else 1)
+            at = _container(nodes, node)
+            while at:
+                sizes[nodes[at].path] = sizes.get(nodes[at].path, 0) + size
+                at = _container(nodes, nodes[at].parent)
             at, share = _container(nodes, node), 1.0
             while at and share > 0.2:
                 nodes[at].chars += size * share * _FAVOURED.get(nodes[at].tag, 1)
@@ -135,7 +156,7 @@ def best_path(nodes: list[_Node], texts: list[tuple[int, str, bool]]) -> str:
     for node in nodes[1:]:
         if node.tag in CONTAINERS and node.chars > 0:
             totals[node.path] = totals.get(node.path, 0) + node.chars
-    return max(totals, key=totals.__getitem__, default="")
+    return _widened(nodes, max(totals, key=totals.__getitem__), sizes) if totals else ""
 
 
 def text_at(nodes: list[_Node], texts: list[tuple[int, str, bool]], path: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm.neighbours import nearest_neighbours
-from quarry.llm.page_text import page_texts
+from quarry.llm.page_text import best_path, page_texts, parse, text_at
 from quarry.llm.url_filter import judge_urls
 
 PAGES = "page_id long, url string, html string"
@@ -47,6 +47,16 @@ def test_many_linkers_do_not_hide_each_other(spark):
     assert found == {k: "block" for k in range(30)} | {30: "allow"}
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><div class=body>{}</div></article>",
+    "<article><h1><a href=/1>Title</a></h1><div class=body>{}</div></article>",
+    "<div class=post><div class=lead>Title</div><div class=body>{}</div></div>"])
+def test_main_text_keeps_what_stands_beside_its_largest_part(page):
+    text = "A long sentence of the body. " * 20
+    nodes, texts = parse(FRAME.format(page.format(text)))
+    assert text_at(nodes, texts, best_path(nodes, texts)) == "Title " + text.strip()
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)
