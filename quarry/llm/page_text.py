@@ -41,13 +41,15 @@ _SIBLINGS = {tag: row for row in (("p",), ("li",), ("dt", "dd"), ("td", "th"), (
 _ENDS_PARAGRAPH = BLOCKS - {"br", "button", "label", "option"}
 
 #: Parts of a page that are never main text, by tag, and by words in class, id or role.
-SKIPPED_TAGS = frozenset("head nav footer aside form menu button dialog label".split())
+SKIPPED_TAGS = frozenset("head title nav footer aside form menu button dialog label".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside menu nav "
     "navbar navigation breadcrumb breadcrumbs footer masthead topbar toolbar cookie cookies consent notice notices gdpr "
     "popup modal overlay comment comments disqus replies respond share sharing social related recommended newsletter "
     "subscribe signup login search pagination pager widget skip complementary contentinfo disclaimer copyright "
     "alert tags hidden".split())
+#: The path of a whole page, which is a container if it has no other.
+ROOT = "."
 #: How much more the text of these containers counts.
 _FAVOURED = {"article": 1.5, "main": 1.3}
 
@@ -79,11 +81,13 @@ def parse(page: str) -> tuple[list[_Node], list[tuple[int, str, bool]]]:
 
     An empty text stands for the border of a block.
     """
-    nodes = [_Node("", "", -1, False)]
+    nodes = [_Node("", ROOT, -1, False)]
     texts: list[tuple[int, str, bool]] = []
     at, upto, link = 0, 0, False
     for found in _MARKUP.finditer(page):
         if found.start() > upto:
+            if nodes[at].tag == "head" and not page[upto:found.start()].isspace():
+                at = nodes[at].parent  # text ends an open head
             texts.append((at, html.unescape(page[upto:found.start()]), link))
         upto = found.end()
         tag = (found["tag"] or "").lower()
@@ -99,6 +103,8 @@ def parse(page: str) -> tuple[list[_Node], list[tuple[int, str, bool]]]:
             if node:
                 at, link = nodes[node].parent, False
             continue
+        if nodes[at].tag == "head" and tag != "title":
+            at = nodes[at].parent
         if tag in _VOID:
             continue
         if tag in _ENDS_PARAGRAPH and nodes[at].tag == "p":
@@ -113,6 +119,8 @@ def parse(page: str) -> tuple[list[_Node], list[tuple[int, str, bool]]]:
         nodes.append(_Node(tag, path, at, nodes[at].skipped or _is_skipped(tag, names, in_article)))
         at = len(nodes) - 1
     if upto < len(page):
+        if nodes[at].tag == "head":
+            at = nodes[at].parent
         texts.append((at, html.unescape(page[upto:]), link))
     return nodes, texts
 
@@ -132,6 +140,7 @@ def _widened(nodes: list[_Node], path: str, sizes: dict[str, float]) -> str:
         if nodes[at].tag in _FAVOURED:
             return nodes[at].path
         at = _container(nodes, nodes[at].parent)
+    above.append(ROOT)
     return max(above, key=lambda p: sizes.get(p, 0))
 
 
@@ -144,6 +153,7 @@ def best_path(nodes: list[_Node], texts: list[tuple[int, str, bool]]) -> str:
     for node, text, link in texts:
         if text and not nodes[node].skipped:
             size = len(text.strip()) * (-0.5 if link and nodes[node].tag != "h1" else 1)
+            sizes[ROOT] = sizes.get(ROOT, 0) + size
             at = _container(nodes, node)
             while at:
                 sizes[nodes[at].path] = sizes.get(nodes[at].path, 0) + size
@@ -156,14 +166,14 @@ def best_path(nodes: list[_Node], texts: list[tuple[int, str, bool]]) -> str:
     for node in nodes[1:]:
         if node.tag in CONTAINERS and node.chars > 0:
             totals[node.path] = totals.get(node.path, 0) + node.chars
-    return _widened(nodes, max(totals, key=totals.__getitem__), sizes) if totals else ""
+    return _widened(nodes, max(totals, key=totals.__getitem__), sizes) if totals else ROOT if sizes.get(ROOT, 0) > 0 else ""
 
 
 def text_at(nodes: list[_Node], texts: list[tuple[int, str, bool]], path: str) -> str:
     """The text of all containers with this path, without skipped parts; blocks are joined by one space."""
     inside = [False] * len(nodes)
     for k, node in enumerate(nodes):
-        inside[k] = not node.skipped and (inside[node.parent] if k else False) or (
+        inside[k] = not node.skipped and (inside[node.parent] if k else path == ROOT) or (
             node.tag in CONTAINERS and node.path == path and not node.skipped)
     return " ".join("".join(text or " " for node, text, _ in texts if inside[node] or not text).split())
 

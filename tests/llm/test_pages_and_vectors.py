@@ -57,6 +57,14 @@ def test_main_text_keeps_what_stands_beside_its_largest_part(page):
     assert text_at(nodes, texts, best_path(nodes, texts)) == "Title " + text.strip()
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>x</title><body><p>Some text</body></html>", "<title>x</title><p>Some text",
+    "<head><meta charset=utf-8><title>x</title><p>Some text", "<head><title>x</title>Some <b>text</b>"])
+def test_main_text_of_pages_with_omitted_tags(spark, page):
+    found = page_texts(spark.createDataFrame([(1, "http://h.example/", page)], PAGES)).first()
+    assert found.text == "Some text"
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)
