@@ -31,6 +31,8 @@ def path_of(url: Column) -> Column:
 def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Links between different hosts as ``src, dst, links``; links inside a host do not count."""
     targets = F.regexp_extract_all(F.col(html_column), F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]*)"""), F.lit(1))
+    # Without a scheme, what follows two slashes is a host.
+    targets = F.transform(targets, lambda t: F.when(t.startswith("//"), F.concat(F.lit("http:"), t)).otherwise(t))
     leading_out = F.filter(targets, lambda t: t.contains("://"))
     return (pages.select(host_of(F.col(url_column)).alias("src"), F.explode(leading_out).alias("target"))
             .select("src", host_of(F.col("target")).alias("dst")).where("src != '' and dst != '' and src != dst")

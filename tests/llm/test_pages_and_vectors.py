@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.page_text import best_path, page_texts, parse, text_at
-from quarry.llm.url_filter import judge_urls
+from quarry.llm.url_filter import host_links, judge_urls
 
 PAGES = "page_id long, url string, html string"
 FRAME = ("<html><head><title>t</title><style>p{{}}</style></head><body><header>Site</header><nav><a href=/x>menu</a></nav>"
@@ -47,6 +47,12 @@ def test_many_linkers_do_not_hide_each_other(spark):
     assert found == {k: "block" for k in range(30)} | {30: "allow"}
 
 
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    rows = [(1, "http://a.com/", '<a href="//Spam.net/x?u=http://q.org"><a href="/own"><a href="http://b.com">')]
+    found = {tuple(r) for r in host_links(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {("a.com", "spam.net", 1), ("a.com", "b.com", 1)}
+
+
 @pytest.mark.parametrize("page", [
     "<article><h1>Title</h1><div class=body>{}</div></article>",
     "<article><h1><a href=/1>Title</a></h1><div class=body>{}</div></article>",
