@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from quarry.llm.cross_entropy import cross_entropy_difference
 from quarry.llm.decontamination import contaminated_documents
+from quarry.llm.languages import identify_languages, learn_languages
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_pieces, token_pieces
 from quarry.llm.page_text import page_texts
 from quarry.llm.personal_data import personal_data
+from quarry.llm.phrases import collocations
 from quarry.llm.toxicity import held_out, learn_toxicity, score_toxicity
 from quarry.llm.url_filter import judge_urls
+from quarry.llm.whitening import identity_error, learn_whitening, whiten
 from quarry.llm.word_pieces import token_counts
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -112,3 +115,38 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page may be used, by its address and by its host's links."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = identify_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("language_score").alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each.
+
+    Entries count in steps of 1/64, so sums are exact.  Embeddings that are null or
+    hold null or non-finite entries are left out.
+    """
+    def steps(x: F.Column) -> F.Column:
+        # Entries beyond 2**34 either way count as that, as sums could overflow.
+        return F.floor(F.least(F.greatest(x.cast("double") * 64, F.lit(-2.0 ** 40)), F.lit(2.0 ** 40))) + 1_000_000
+
+    finite = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+    vectors = _table(spark, folder, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", steps).alias("vector"))
+    model = learn_whitening(vectors)
+    found = whiten(vectors, model)
+    return found.select("vec_id", F.posexplode("whitened").alias("component", "whitened"), "deviation").select(
+        "vec_id", (F.col("component") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.lit(model.variances / model.total_variance), F.col("component") + 1).alias("explained"),
+        F.lit(identity_error(found, model)).alias("identity_error"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of every language."""
+    return collocations(_table(spark, folder, "documents"))
