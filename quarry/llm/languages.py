@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from quarry.llm.storage import shared, stored
 from quarry.llm.words import EXACT, RunHashes, mix, separated_by, text_slices, word_runs
 
-LONGEST = 5
+LONGEST = 4
+SUMMED_AT_ONCE = 1 << 20
 #: The model keeps this many words and character runs, those most frequent in any language ...
 MOST_TERMS = 1 << 18
 #: ... or fewer where there are many languages, so that it never has more numbers than this.
@@ -34,56 +35,69 @@ SPACED = np.where(LETTERS, EXACT, EXACT[0x20])
 
 
 class _Terms:
-    """The distinct words of some texts, and hashes of those words and of the character runs in them.
+    """The words of some texts, and hashes of words and of the character runs in them.
 
     Every text must start and end with a space.
     """
 
-    def __init__(self, texts: pa.Array, groups: np.ndarray | None = None):
-        data, starts, ends, self.offsets = word_runs(texts, LETTERS)
-        self._hashes = RunHashes(data, SPACED)
-        self._characters = np.flatnonzero((data & 0xC0) != 0x80)
-        self._from, self._to = starts - 1, ends + 1
-        words = self._hashes.of(self._from, self._to)
-        if groups is not None:
-            words = mix(words ^ np.repeat(groups, np.diff(self.offsets)).astype(np.uint64))
-        _, self.first, self.which, self.counts = np.unique(
-            words, return_index=True, return_inverse=True, return_counts=True)
+    def __init__(self, texts: pa.Array):
+        self.data, self.starts, self.ends, self.offsets = word_runs(texts, LETTERS)
+        self._hashes = RunHashes(self.data, SPACED)
+        self._characters = np.append(np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data))
 
     def words(self) -> np.ndarray:
-        return self._hashes.of(self._from[self.first], self._to[self.first])
+        return self._hashes.of(self.starts - 1, self.ends + 1)
 
-    def runs(self, size: int, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Runs of ``size`` characters in ``some`` of the distinct words: each run's place in ``some``, and its hash."""
-        places = self.first[some]
-        begin = np.searchsorted(self._characters, self._from[places])
-        numbers = np.maximum(np.searchsorted(self._characters, self._to[places]) - begin - size + 1, 0)
-        upto = np.cumsum(numbers)
-        owners = np.repeat(np.arange(len(some)), numbers)
-        at = np.repeat(begin - upto + numbers, numbers) + np.arange(len(owners))
-        edges = np.append(self._characters, self._to[-1] if len(self._to) else 0)
-        hashes = self._hashes.of(edges[at], edges[at + size]) if len(at) else np.empty(0, np.uint64)
-        return owners, mix(hashes + np.uint64(size))
+    def runs(self, size: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of ``size`` characters in ``words``, with the spaces around: each run's place in ``words``, and its hash."""
+        begin = np.searchsorted(self._characters, self.starts[words] - 1)
+        numbers = np.maximum(np.searchsorted(self._characters, self.ends[words] + 1) - begin - size + 1, 0)
+        owners = np.repeat(np.arange(len(words)), numbers)
+        at = np.repeat(begin - np.cumsum(numbers) + numbers, numbers) + np.arange(len(owners))
+        return owners, mix(self._hashes.of(self._characters[at], self._characters[at + size]) + np.uint64(size))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in text_slices(batch["text"]):
             part = batch.slice(start, end - start)
             codes = part["lang"].dictionary_encode()
-            groups = codes.indices.to_numpy()
-            terms = _Terms(part["text"], groups)
-            every = np.arange(len(terms.first))
-            own = np.repeat(groups, np.diff(terms.offsets))[terms.first]
-            found = [(0, every, terms.words())] + [(size, *terms.runs(size, every)) for size in range(1, LONGEST + 1)]
-            for size, owners, keys in found:
-                order = np.lexsort((keys, own[owners]))
-                keys, langs, counts = keys[order], own[owners][order], terms.counts[owners][order]
-                new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (langs[1:] != langs[:-1]))[:len(keys)])
-                yield pa.RecordBatch.from_arrays(
-                    [codes.dictionary.take(pa.array(langs[new])), pa.array(np.full(len(new), size, np.int32)),
-                     pa.array(keys[new].view(np.int64)), pa.array(np.add.reduceat(counts, new) if len(new) else counts)],
-                    ["lang", "size", "term", "n"])
+            terms = _Terms(part["text"])
+            owners = np.repeat(codes.indices.to_numpy(), np.diff(terms.offsets))
+            _, first, counts = np.unique(mix(terms.words() ^ owners.astype(np.uint64)), return_index=True, return_counts=True)
+            # The bytes of the distinct words in a row are the buffer of a text column.
+            begin, sizes = terms.starts[first], terms.ends[first] - terms.starts[first]
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            letters = terms.data[np.repeat(begin - bounds[:-1], sizes) + np.arange(bounds[-1])]
+            words = pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(letters))
+            yield pa.RecordBatch.from_arrays([codes.dictionary.take(pa.array(owners[first])), words, pa.array(counts)],
+                                             ["lang", "word", "n"])
+
+
+def _summed(size: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    codes, keys, counts = map(np.concatenate, zip(*parts))
+    _, first, which = np.unique(mix(keys ^ codes.astype(np.uint64)), return_index=True, return_inverse=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(codes[first]), pa.array(np.full(len(first), size, np.int32)), pa.array(keys[first].view(np.int64)),
+         pa.array(np.bincount(which, counts, len(first)).astype(np.int64))], ["code", "size", "term", "n"])
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words (size 0) and of their character runs; every text is one counted word."""
+    waiting = {size: [] for size in range(LONGEST + 1)}
+    for batch in batches:
+        for start, end in text_slices(batch["text"]):
+            codes, counts = (batch[c].slice(start, end - start).to_numpy() for c in ("code", "n"))
+            terms = _Terms(batch["text"].slice(start, end - start))
+            waiting[0].append((codes, terms.words(), counts))
+            for size in range(1, LONGEST + 1):
+                owners, keys = terms.runs(size, np.arange(end - start))
+                waiting[size].append((codes[owners], keys, counts[owners]))
+            for size, parts in waiting.items():
+                if sum(len(p[0]) for p in parts) > SUMMED_AT_ONCE:
+                    yield _summed(size, parts)
+                    parts.clear()
+    yield from (_summed(size, parts) for size, parts in waiting.items() if parts)
 
 
 @dataclass
@@ -105,12 +119,13 @@ class LanguageModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of each language for each text."""
         terms = _Terms(texts)
-        of_words = np.zeros((len(terms.first), len(self.languages)))
-        rows = self._rows(terms.words())
+        words, first, which = np.unique(terms.words(), return_index=True, return_inverse=True)
+        of_words = np.zeros((len(words), len(self.languages)))
+        rows = self._rows(words)
         of_words[rows >= 0] = self.logs[rows[rows >= 0]]
         unseen = np.flatnonzero(rows < 0)
         for size in range(LONGEST, 0, -1):
-            owners, keys = terms.runs(size, unseen)
+            owners, keys = terms.runs(size, first[unseen])
             rows = self._rows(keys)
             owners, rows = owners[rows >= 0], rows[rows >= 0]
             known = np.bincount(owners, minlength=len(unseen))
@@ -119,7 +134,7 @@ class LanguageModel:
                 of_words[unseen, k] = total / np.maximum(known, 1)
             unseen = unseen[known == 0]
         owners = np.repeat(np.arange(len(texts)), np.diff(terms.offsets))
-        totals = np.stack([np.bincount(owners, of_words[terms.which, k], len(texts)) + self.common[k]
+        totals = np.stack([np.bincount(owners, of_words[which, k], len(texts)) + self.common[k]
                            for k in range(len(self.languages))], axis=1)
         likely = np.exp(totals - totals.max(axis=1, keepdims=True))
         return likely / likely.sum(axis=1, keepdims=True)
@@ -142,17 +157,21 @@ def learn_languages(docs: DataFrame, text_column: str = "text", lang_column: str
     common = np.log(np.array([texts[name] for name in languages], float))
     if not languages:
         return LanguageModel([], common, np.empty(0, np.uint64), np.empty((0, 0)))
-    counts = stored(known.where("text is not null").mapInArrow(_count_terms, "lang string, size int, term long, n long")
-                    .groupBy("lang", "size", "term").agg(F.sum("n").alias("n")), "language_terms")
-    totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total"))
-    shares = counts.join(F.broadcast(totals), ["lang", "size"]).select("lang", "term", F.log(F.col("n") / F.col("total")).alias("log"))
-    best = (shares.groupBy("term").agg(F.max("log").alias("most"), F.collect_list(F.struct("lang", "log")).alias("logs"))
-            .orderBy(F.desc("most"), "term").limit(min(most_terms, MOST_NUMBERS // len(languages)))
-            .select("term", F.explode("logs").alias("own")).select("term", "own.*").toPandas())
+    words = (known.where("text is not null").mapInArrow(_count_words, "lang string, word string, n long")
+             .groupBy("lang", "word").agg(F.sum("n").alias("n"))
+             .select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("code"),
+                     F.concat(F.lit(" "), "word", F.lit(" ")).alias("text"), "n"))
+    counts = stored(words.mapInArrow(_count_terms, "code long, size int, term long, n long")
+                    .groupBy("code", "size", "term").agg(F.sum("n").alias("n")), "language_terms")
+    totals = counts.groupBy("code", "size").agg(F.sum("n").alias("total"))
+    logs = counts.join(F.broadcast(totals), ["code", "size"]).select("code", "term", F.log(F.col("n") / F.col("total")).alias("log"))
+    chosen = (logs.groupBy("term").agg(F.max("log").alias("most")).orderBy(F.desc("most"), "term")
+              .limit(min(most_terms, MOST_NUMBERS // len(languages))).select("term"))
+    best = logs.join(F.broadcast(chosen), "term").select("term", "code", F.col("log").cast("float").alias("log")).toPandas()
     terms, rows = np.unique(best["term"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-    logs = np.full((len(terms), len(languages)), ABSENT, np.float32)
-    logs[rows, np.searchsorted(languages, best["lang"].to_numpy(str)) if len(best) else rows] = best["log"]
-    return LanguageModel(languages, common - np.log(sum(texts.values())), terms, logs)
+    numbers = np.full((len(terms), len(languages)), ABSENT, np.float32)
+    numbers[rows, best["code"].to_numpy(np.int64)] = best["log"]
+    return LanguageModel(languages, common - np.log(sum(texts.values())), terms, numbers)
 
 
 def _predict(sent) -> Callable:
