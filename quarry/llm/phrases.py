@@ -2,7 +2,7 @@
 
 Prefix sums of a polynomial over a text's words give the fingerprint of any run of
 words in one subtraction.  Words are counted first, then pairs of frequent words,
-then longer runs of frequent pairs: a run cannot be frequent unless its parts are, so
+then runs of three and four whose parts are frequent: others cannot be frequent, so
 nothing is lost.  Only fingerprints, counts and a pointer to one text with the run
 are shuffled.  A second, independent fingerprint tells apart runs whose first ones
 collide.  The words of frequent runs alone are read, from the texts pointed to, where
@@ -41,7 +41,9 @@ class Runs:
         n = len(self.starts)
         self.owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
         self._languages = languages.astype(np.uint64)[self.owners]
-        self._pieces = np.cumsum(BREAKS[self.data])[self.starts] if n else self.starts
+        pieces = np.cumsum(BREAKS[self.data])[self.starts] if n else self.starts
+        #: Whether a word and the next one lie in one piece of one text.
+        self.joined = np.append((pieces[1:] == pieces[:-1]) & (self.owners[1:] == self.owners[:-1]), False)[:n]
         self._kept = np.uint64(2**bits - 1)
         self._sums: dict[int, RunHashes] = {}
 
@@ -51,12 +53,6 @@ class Runs:
             self._sums[which] = RunHashes(np.arange(len(words)), words)
         return self._sums[which]
 
-    def positions(self, size: int) -> np.ndarray:
-        """The first words of all runs of ``size`` words that lie in one piece of one text."""
-        n = max(len(self.starts) - size + 1, 0)
-        last = size - 1
-        return np.flatnonzero((self._pieces[:n] == self._pieces[last:last + n]) & (self.owners[:n] == self.owners[last:last + n]))
-
     def fingerprints(self, at: np.ndarray, size: int, which: int = 0) -> np.ndarray:
         if not len(at):
             return np.empty(0, np.uint64)
@@ -82,7 +78,7 @@ def _unsigned(values: np.ndarray) -> pa.Array:
 def _count_words(bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, runs in _each_slice(batches, bits):
-            at = runs.positions(1)
+            at = np.arange(len(runs.starts))
             _, first, counts = np.unique(runs.fingerprints(at, 1, 1), return_index=True, return_counts=True)
             prints = runs.fingerprints(at[first], 1)
             names = part["lang"].take(pa.array(runs.owners[at[first]]))
@@ -90,41 +86,35 @@ def _count_words(bits: int) -> Callable:
     return run
 
 
-def _frequent_pairs(runs: Runs, frequent_words: np.ndarray) -> np.ndarray:
-    """The positions of pairs of which both words may be frequent."""
-    every = np.arange(len(runs.starts))
-    known = may_contain(frequent_words, runs.fingerprints(every, 1))
-    at = runs.positions(2)
-    return at[known[at] & known[at + 1]]
+def _candidates(runs: Runs, frequent: list) -> Iterator[tuple[int, np.ndarray]]:
+    """Sizes and positions of runs that may be frequent; ``frequent`` has a filter for each size known so far.
+
+    The last size is one more than that: runs of which both parts one word shorter may be frequent.
+    """
+    at = np.arange(len(runs.starts))
+    for size, known in enumerate(frequent, 1):
+        at = at[may_contain(known.value, runs.fingerprints(at, size))]
+        yield size, at
+        passed = np.zeros(len(runs.starts) + 1, bool)
+        passed[at] = True
+        at = at[passed[at + 1] & runs.joined[at]]
+    yield len(frequent) + 1, at
 
 
-def _count_pairs(words, bits: int) -> Callable:
+def _count_longest(frequent: list, bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in _each_slice(batches, bits):
-            prints, counts = np.unique(runs.fingerprints(_frequent_pairs(runs, words.value), 2), return_counts=True)
+            *_, (size, at) = _candidates(runs, frequent)
+            prints, counts = np.unique(runs.fingerprints(at, size), return_counts=True)
             yield pa.RecordBatch.from_arrays([_unsigned(prints), pa.array(counts)], ["print", "n"])
     return run
 
 
-def _candidates(runs: Runs, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Sizes and positions of all runs whose words and pairs may all be frequent."""
-    every = np.arange(len(runs.starts))
-    yield 1, every[may_contain(words, runs.fingerprints(every, 1))]
-    at = _frequent_pairs(runs, words)
-    at = at[may_contain(pairs, runs.fingerprints(at, 2))]
-    yield 2, at
-    frequent = np.zeros(len(every) + LONGEST, bool)
-    frequent[at] = True
-    for size in range(3, LONGEST + 1):
-        at = at[frequent[at + size - 2]]
-        yield size, at
-
-
-def _count_runs(words, pairs, bits: int) -> Callable:
+def _count_runs(frequent: list, bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, runs in _each_slice(batches, bits):
             keys = part["key"].to_numpy()
-            for size, at in _candidates(runs, words.value, pairs.value):
+            for size, at in _candidates(runs, frequent):
                 prints, seconds = runs.fingerprints(at, size), runs.fingerprints(at, size, 1)
                 order = np.argsort(seconds)
                 prints, seconds, texts = prints[order], seconds[order], keys[runs.owners[at[order]]]
@@ -148,8 +138,11 @@ def _read_phrases(bits: int) -> Callable:
                 prints, seconds, counts = (wanted.field(i).to_numpy() for i in range(3))
                 places = {pair: i for i, pair in enumerate(zip(prints.tolist(), seconds.tolist()))}
                 phrases, sizes, totals = [], [], []
+                every = np.arange(len(runs.starts))
                 for size in range(1, LONGEST + 1):
-                    at = runs.positions(size)
+                    at = every[:max(len(every) - size + 1, 0)]
+                    for i in range(size - 1):
+                        at = at[runs.joined[at + i]]
                     own = runs.fingerprints(at, size).view(np.int64)
                     listed = np.isin(own, prints)
                     at, own = at[listed], own[listed]
@@ -189,10 +182,11 @@ def count_phrases(docs: DataFrame, least: int = 30, text_column: str = "text", l
     def frequent(counts: DataFrame):
         return shared(spark, membership_filter(counts.where(F.col("n") >= least).select("print")))
 
-    known_words = frequent(words)
-    known_pairs = frequent(texts.mapInArrow(_count_pairs(known_words, bits), "print long, n long")
-                           .groupBy("print").agg(F.sum("n").alias("n")))
-    counted = stored(texts.mapInArrow(_count_runs(known_words, known_pairs, bits), "print long, second long, n long, key long")
+    known = [frequent(words)]
+    while len(known) < LONGEST - 1:
+        known.append(frequent(texts.mapInArrow(_count_longest(list(known), bits), "print long, n long")
+                              .groupBy("print").agg(F.sum("n").alias("n"))))
+    counted = stored(texts.mapInArrow(_count_runs(known, bits), "print long, second long, n long, key long")
                      .groupBy("print", "second").agg(F.sum("n").alias("n"), F.min("key").alias("key"))
                      .where(F.col("n") >= least), "phrase_counts")
     pointed = shared(spark, membership_filter(counted.select("key")))
