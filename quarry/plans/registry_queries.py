@@ -275,3 +275,5 @@ foreign_partner_countries = _report(reports.foreign_partner_countries, "company_
 partner_entry_span = _report(reports.partner_entry_span, "company_raw", "partner_raw")
 indicators_by_officer_role = _report(reports.indicators_by_officer_role, "company_raw",
                                      "partner_raw")
+closest_companies = _report(reports.closest_companies, "company_raw", "partner_raw")
+company_cores = _report(reports.company_cores, "company_raw", "partner_raw")

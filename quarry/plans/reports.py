@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import count_present, lenient_int, locale_number
+from quarry.operators.closest_sets import closest_sets
+from quarry.operators.cores import core_clusters, core_numbers
 from quarry.plans import registry as reg
 from quarry.session import work_root
 
@@ -337,3 +339,32 @@ def partner_entry_span(company_raw: DataFrame, partner_raw: DataFrame) -> DataFr
         F.count("d").alias("dated_rows"),
         F.count_if(F.col("d").isNull()).alias("undated_rows"))
     return per_key.join(_company_keys(company_raw), "cnpj", "left_semi")
+
+
+def _partner_sets(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
+    """``id`` (a company's key) and ``member`` (a partner's name and document), once each."""
+    keys = _company_keys(company_raw).select(F.col(reg.KEY).alias("id"))
+    return (partner_raw.where("_c2 is not null and _c3 is not null")
+            .select(F.col("_c0").alias("id"), F.struct("_c2", "_c3").alias("member")).distinct().join(keys, "id", "left_semi"))
+
+
+def closest_companies(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
+    """For every company the other one whose partners are most nearly the same."""
+    return closest_sets(_partner_sets(company_raw, partner_raw)).withColumnRenamed("id", reg.KEY)
+
+
+def company_cores(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
+    """How deep every company lies in a network of shared partners, and its cluster at that depth.
+
+    A company has core k if it belongs to a group in which every company has k partners of
+    the group, and every partner sits in k of its companies.  Core 0 means no partners.
+    """
+    # Companies come before partners, so a cluster is named after its smallest company.
+    company = F.struct(F.lit(0).alias("kind"), F.col("id").alias("name"), F.lit("").alias("document")).alias("src")
+    person = F.struct(F.lit(1).alias("kind"), F.col("member._c2").alias("name"), F.col("member._c3").alias("document")).alias("dst")
+    edges = _partner_sets(company_raw, partner_raw).select(company, person).checkpoint()
+    cores = core_numbers(edges)
+    placed = (core_clusters(edges, cores).join(cores, "id").where("id.kind = 0")
+              .select(F.col("id.name").alias(reg.KEY), "core", F.col("cluster.name").alias("cluster_id")))
+    return _company_keys(company_raw).join(placed, reg.KEY, "left").select(
+        reg.KEY, F.coalesce("core", F.lit(0)).cast("int").alias("core"), F.coalesce("cluster_id", reg.KEY).alias("cluster_id"))

@@ -52,6 +52,18 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts, run_id()])
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Like a checkpoint, this cuts the lineage.  Unlike one, it also forgets what the
+    optimizer had derived about the columns, which in long loops of joins grows until
+    planning takes longer than running.
+    """
+    path = fresh_path(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(spark: SparkSession, *parts: str) -> str:
     """The stable path of a named table under the work root."""
     return "/".join([work_root(spark), "tables", *parts])

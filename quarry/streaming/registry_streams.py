@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans.registry_queries import read_source
 from quarry.session import work_root
 from quarry.streaming.bronze_stream import run_bronze_companies
+from quarry.streaming.live_refresh import run_live_refresh
 from quarry.streaming.rollup_stream import run_gold, run_partner_rollup
 
 
@@ -54,3 +55,8 @@ def bronze_companies_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Company records appended to bronze as archive fetches arrive."""
     root = _stream_root(spark, "bronze_companies", folder)
     return run_bronze_companies(spark, folder, root, _only("landing_archives"))
+
+
+def live_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold of every month, kept current while company and partner archives arrive in any order."""
+    return run_live_refresh(spark, folder, _stream_root(spark, "live_refresh", folder), _only("monthly_archives"))
