@@ -1,6 +1,7 @@
 """Page, link and vector operators on small invented rows."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -71,6 +72,38 @@ def test_main_text_of_pages_with_omitted_tags(spark, page):
     assert found.text == "Some text"
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<h2 id="related-work">Related work</h2><p>One</p><h2 id=search>Search</h2>', "Related work One Search"),
+    ("<p title='Don't miss'>First sentence. It's the second.</p>", "First sentence. It's the second."),
+    ("<p>Before <img alt=a\" src=b>after</p>", "Before after"),
+    ('<p>Before <span class="advert">buy <span>now</span> here</span>after <span class=x>all</span></p>', "Before after all"),
+    ('<section id="related-work"><p>Kept</p></section><div id="comments-list"><p>Not kept</p></div>', "Kept")])
+def test_main_text_reads_attributes_as_browsers_do(page, text):
+    nodes, texts = parse(f"<html><body><article>{page}</article></body></html>")
+    assert text_at(nodes, texts, best_path(nodes, texts)) == text
+
+
+def test_blocks_repeated_on_a_host_are_furniture(spark):
+    """A sidebar with a neutral class goes; an article that was copied to many addresses stays."""
+    side = "<div class=box><p>Our shop sells everything you may ever need</p></div>"
+    page = "<html><body><div class=text><p>{}</p></div>" + side + "</body></html>"
+    texts = [f"Article number {k} tells a story of its own, at some length." for k in range(6)]
+    rows = [(k, f"http://h.example/{k}", page.format(texts[min(k, 5)])) for k in range(40)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {k: texts[min(k, 5)] for k in range(40)}
+    assert page_texts(spark.createDataFrame(rows, PAGES).limit(0)).count() == 0
+
+
+def test_deep_nesting_takes_linear_time():
+    def seconds(depth):
+        page = "<div>" * depth + "text" + "</section></div>" * depth
+        start = time.process_time()
+        nodes, texts = parse(page)
+        assert text_at(nodes, texts, best_path(nodes, texts)) == "text"
+        return time.process_time() - start
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.02)
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)
