@@ -2,8 +2,8 @@
 
 Trust flows from trusted hosts along links (personalised PageRank), distrust flows
 from blocked hosts against them: whoever links to blocked hosts is suspect.  Distrust
-is a mean over a host's own links, so it does not matter how many others link to
-the same blocked host.  A page that no rule covers is blocked if its host's distrust
+is a mean over a host's own links and pages, so it does not matter how many others link to
+the same blocked host, and a stray link on one of many pages hardly counts.  A page that no rule covers is blocked if its host's distrust
 reaches a threshold and exceeds its trust.
 
 Links between the same two hosts are added up before anything else, so the rounds
@@ -40,18 +40,22 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS,
-              mean: bool = False) -> DataFrame:
+              mean: bool = False, neutral: DataFrame | None = None) -> DataFrame:
     """Personalised PageRank over weighted links, as ``host, score``.
 
     ``seeds`` has distinct ``host`` values.  Every seed sends out a score of 1 in each
     round; a host passes on ``damping`` of what it gets, divided by the weights of
     its links.  With ``mean``, a host gets ``damping`` times the mean score of the hosts
-    that link to it, weighted by links, and seeds keep a score of 1.  The rounds end
+    that link to it, weighted by links, and seeds keep a score of 1; ``neutral`` adds
+    ``links`` of score 0 to the mean of each of its ``host`` values.  The rounds end
     when no score changes by :data:`SETTLED` any more.
     """
     work_root(links.sparkSession)
     divided = "dst" if mean else "src"
-    total = links.groupBy(divided).agg(F.sum("links").alias("total")).checkpoint()
+    weights = links.select(divided, "links")
+    if neutral is not None:
+        weights = weights.unionByName(neutral.select(F.col("host").alias(divided), "links"))
+    total = weights.groupBy(divided).agg(F.sum("links").alias("total")).checkpoint()
     shares = links.join(total, divided).select("src", "dst", (F.col("links") / F.col("total")).alias("share")).checkpoint()
     start = seeds.select("host", F.lit(1.0).alias("score")).checkpoint()
     scores = start
@@ -105,7 +109,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     trusted = F.exists("rules", lambda r: r["verdict"] == "allow") & ~blocked
     trust = propagate(links, known.where(trusted).select("host"))
     against = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
-    distrust = propagate(against, known.where(blocked).select("host"), mean=True)
+    own_pages = urls.where("host != ''").groupBy("host").agg(F.count(F.lit(1)).alias("links"))
+    distrust = propagate(against, known.where(blocked).select("host"), mean=True, neutral=own_pages)
     hosts = (known.join(trust.withColumnRenamed("score", "trust"), "host", "full")
              .join(distrust.withColumnRenamed("score", "distrust"), "host", "full")
              .select("host", "rules", F.coalesce("trust", F.lit(0.0)).alias("trust"),

@@ -48,6 +48,24 @@ def test_many_linkers_do_not_hide_each_other(spark):
     assert found == {k: "block" for k in range(30)} | {30: "allow"}
 
 
+def test_one_link_among_many_pages_blocks_nothing(spark):
+    """Against a plain loop over hosts."""
+    rules = spark.createDataFrame([("spam.net", "/", "block")], "host string, path string, verdict string")
+    spam, other = '<a href="http://spam.net/">', '<a href="http://n.org/">'
+    rows = [(k, "http://large.com/", spam if k == 0 else "") for k in range(200)]
+    rows += [(200 + k, "http://bad.com/", spam * 3 + other) for k in range(5)] + [(300, "http://next.com/", '<a href="http://bad.com/">' * 9)]
+    links = {"large.com": {"spam.net": 1, None: 200}, "bad.com": {"spam.net": 15, "n.org": 5, None: 5}, "next.com": {"bad.com": 9, None: 1}}
+    expected = {"spam.net": 1.0}
+    for _ in range(20):
+        for host, own in links.items():
+            expected[host] = 0.85 * sum(expected.get(to, 0) * n for to, n in own.items()) / sum(own.values())
+    found = {r.host: (r.distrust, r.verdict) for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
+    assert {h: d for h, (d, _) in found.items()} == pytest.approx({h: expected[h] for h in links}, abs=1e-6)
+    # The last one links to no blocked host itself, and its score stays just below 0.4.
+    assert {h: v for h, (_, v) in found.items()} == {"large.com": "allow", "bad.com": "block", "next.com": "allow"}
+    assert all((expected[h] >= 0.4) == (v == "block") for h, (_, v) in found.items())
+
+
 def test_links_without_a_scheme_lead_to_other_hosts(spark):
     rows = [(1, "http://a.com/", '<a href="//Spam.net/x?u=http://q.org"><a href="/own"><a href="http://b.com">')]
     found = {tuple(r) for r in host_links(spark.createDataFrame(rows, PAGES)).collect()}
