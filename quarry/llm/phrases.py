@@ -23,6 +23,8 @@ from quarry.llm.storage import may_contain, membership_filter, shared, stored
 from quarry.llm.words import FOLDED, RunHashes, mix, separated_by, text_slices, word_runs
 
 LONGEST = 4
+#: Where counts only tell which runs to look at, this much of a fingerprint does: collisions let more runs pass, never fewer.
+SHORT = np.uint64(2**40 - 1)
 #: Parts into which a language's phrases are dealt before its best ones are ranked.
 RANKING_PARTS = 256
 
@@ -105,7 +107,7 @@ def _count_longest(frequent: list, bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in _each_slice(batches, bits):
             *_, (size, at) = _candidates(runs, frequent)
-            prints, counts = np.unique(runs.fingerprints(at, size), return_counts=True)
+            prints, counts = np.unique(runs.fingerprints(at, size) & SHORT, return_counts=True)
             yield pa.RecordBatch.from_arrays([_unsigned(prints), pa.array(counts)], ["print", "n"])
     return run
 
