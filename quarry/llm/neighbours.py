@@ -4,11 +4,13 @@
    neighbour lists.
 2. Random hyperplanes deal the nodes into leaves of bounded size, several times over;
    the best neighbours inside each leaf start the graph.
-3. NN-descent: in every round each node brings the neighbours it lists together, and
-   those that are closer to each other than what they know take note.  The rounds are
-   Spark joins of neighbours with neighbours; they end when few lists change.
+3. NN-descent: in every round each node brings the neighbours it lists and the nearest
+   that list it together, and those that are closer to each other than what they
+   know take note.  The rounds are Spark joins of neighbours with neighbours; they
+   end when few lists change.  Nodes of one leaf work together: a vector travels
+   once to each leaf that needs it, not once for every link.
 4. A query follows the graph greedily from its own neighbours: it looks at all
-   neighbours of its nearest nodes until no nearer node turns up.
+   neighbours of its nearest nodes, in both directions, until no nearer node turns up.
 
 Vectors travel in half precision; results are scored again in double precision on the
 original vectors.
@@ -131,41 +133,54 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["node", "ids", "scores", "fresh"])
 
 
-def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members that a centre brings together, and tell each the best it did not know."""
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    table = pa.Table.from_batches(parts).combine_chunks()
-    order = np.argsort(table["centre"].to_numpy(), kind="stable")
-    centre, member, worst = (table[c].to_numpy()[order] for c in ("centre", "node", "worst"))
-    fresh = table["fresh"].to_numpy()[order]
-    vectors = _vectors(table["vector"].combine_chunks())[order]
-    starts = np.flatnonzero(np.diff(centre, prepend=centre[0] - 1))
-    place = np.arange(len(centre)) - np.repeat(starts, np.diff(np.append(starts, len(centre))))
-    slots = np.full((len(starts), DEGREE), -1)
-    slots[np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(centre)))), place] = np.arange(len(centre))
+def _introduce(links: pa.Table, members: pa.Table) -> pa.Table:
+    """Compare the members that each centre brings together, and tell each the best it did not know."""
+    order = np.argsort(members["node"].to_numpy())
+    nodes, worst = (members[c].to_numpy()[order] for c in ("node", "worst"))
+    vectors = _vectors(members["vector"].combine_chunks())[order]
+    centre, fresh = links["centre"].to_numpy(), links["fresh"].to_numpy()
+    member = np.searchsorted(nodes, links["member"].to_numpy())
+    # Two that list each other are linked twice; one fresh link makes both fresh.
+    order = np.lexsort((~fresh, member, centre))
+    centre, member, fresh = centre[order], member[order], fresh[order]
+    once = np.append(True, (centre[1:] != centre[:-1]) | (member[1:] != member[:-1]))
+    centre, member, fresh = centre[once], member[once], fresh[once]
+
+    starts = np.flatnonzero(np.append(True, centre[1:] != centre[:-1]))
+    sizes = np.diff(np.append(starts, len(centre)))
+    slots = np.full((len(starts), max(sizes.max(), PER_ROUND)), -1)
+    slots[np.repeat(np.arange(len(starts)), sizes), np.arange(len(centre)) - np.repeat(starts, sizes)] = np.arange(len(centre))
     found = []
-    for at in range(0, len(slots), 512):
-        s = slots[at:at + 512]
-        v = vectors[s]
+    for at in range(0, len(slots), 256):
+        s = slots[at:at + 256]
+        v = vectors[member[s]]
         scores = v @ v.transpose(0, 2, 1)
         absent = s < 0
         useless = absent[:, :, None] | absent[:, None, :] | ~(fresh[s][:, :, None] | fresh[s][:, None, :])
-        scores[useless | np.eye(DEGREE, dtype=bool)] = -np.inf
+        scores[useless | np.eye(s.shape[1], dtype=bool)] = -np.inf
         near = np.argpartition(-scores, PER_ROUND - 1, axis=2)[:, :, :PER_ROUND]
         best = np.take_along_axis(scores, near, 2)
         other = np.take_along_axis(np.broadcast_to(s[:, None, :], scores.shape), near, 2)
-        keep = best > np.where(absent, np.inf, worst[s])[:, :, None]
+        keep = best > np.where(absent, np.inf, worst[member[s]])[:, :, None]
         own = np.broadcast_to(s[:, :, None], near.shape)[keep]
-        found.append((member[own], member[other[keep]], best[keep]))
-    yield _lists(*map(np.concatenate, zip(*found)), DEGREE)
+        found.append((nodes[member[own]], nodes[member[other[keep]]], best[keep]))
+    return pa.Table.from_batches([_lists(*map(np.concatenate, zip(*found)), DEGREE)])
+
+
+def _links(graph: DataFrame) -> DataFrame:
+    """Every node as ``centre`` with each ``member`` it lists, and the nearest of those that list it."""
+    own = graph.select(F.col("node").alias("centre"), F.inline(F.arrays_zip("ids", "scores", "fresh")))
+    back = own.select(F.col("ids").alias("centre"), F.col("centre").alias("ids"), "scores", "fresh")
+    nearest = Window.partitionBy("centre").orderBy(F.desc("scores"), "ids")
+    back = back.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= DEGREE).drop("place")
+    return own.unionByName(back).select("centre", F.col("ids").alias("member"), "fresh")
 
 
 def neighbour_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
     """Approximate neighbour lists of all ``nodes`` (``node``, ``vector``), the nearest first.
 
-    Returns ``node, ids, scores``; a node that is alone has no row.
+    Returns ``node, ids, scores`` and ``fresh``, which marks what the last round found; a
+    node that is alone has no row.
     """
     count = nodes.count()
     tasks = max(-(-count // NODES_PER_TASK), 2)
@@ -174,25 +189,26 @@ def neighbour_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
         "node", "vector", F.explode("leaves").alias("leaf"))
     # A crowded leaf is split at random, so that no task gets more than about two leaves' worth.
     parts = dealt.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * LEAF)).cast("int").alias("parts")).checkpoint()
-    lists = (dealt.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("node", "leaf"), "parts"))
-             .groupBy("leaf", "part").applyInArrow(_within_leaf, _LISTS).withColumn("known", F.lit(False)))
+    dealt = dealt.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("node", "leaf"), "parts"))
+    lists = dealt.groupBy("leaf", "part").applyInArrow(_within_leaf, _LISTS).withColumn("known", F.lit(False))
     full = f"{_LISTS}, fresh array<boolean>"
     graph = stored(lists.repartition(tasks, "node").mapInArrow(_merge, full), "graph")
+    # The leaf of the first tree is where a node's links are worked on.
+    homes = stored(dealt.where(F.col("leaf") % TREES == 0)
+                   .select(F.col("node").alias("centre"), F.xxhash64("leaf", "part").alias("home")), "homes")
     for _ in range(ROUNDS):
+        links = stored(_links(graph).join(homes, "centre"), "links")
         worst = F.when(F.size("scores") == DEGREE, F.element_at("scores", -1)).otherwise(F.lit(float("-inf")))
-        members = nodes.join(graph.select("node", worst.cast("float").alias("worst")), "node")
-        pairs = graph.where(F.exists("fresh", lambda x: x)).select(
-            F.col("node").alias("centre"), F.inline(F.arrays_zip("ids", "fresh")))
-        met = (pairs.withColumnRenamed("ids", "node").join(members, "node")
-               .select("centre", "node", "fresh", "vector", "worst")
-               .repartition(tasks, "centre").mapInArrow(_introduce, _LISTS))
+        members = (links.select(F.col("home").alias("at"), F.col("member").alias("node")).distinct()
+                   .join(nodes.join(graph.select("node", worst.cast("float").alias("worst")), "node"), "node"))
+        met = links.groupBy("home").cogroup(members.groupBy("at")).applyInArrow(_introduce, _LISTS)
         graph = stored(met.withColumn("known", F.lit(False))
                        .unionByName(graph.select("node", "ids", "scores", F.lit(True).alias("known")))
                        .repartition(tasks, "node").mapInArrow(_merge, full), "graph")
         new = graph.agg(F.sum(F.size(F.filter("fresh", lambda x: x))) / F.sum(F.size("fresh"))).first()[0]
         if (new or 0) < SETTLED:
             break
-    return graph.select("node", "ids", "scores")
+    return graph
 
 
 def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +238,8 @@ def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     """Follow the graph greedily from every query node; returns ``node, ids`` with up to :data:`BEAM` nearest nodes."""
-    beams = stored(graph.join(queries, "node", "left_semi").join(nodes.withColumnRenamed("vector", "query"), "node")
+    ways = stored(_links(graph).groupBy(F.col("centre").alias("at")).agg(F.collect_set("member").alias("next")), "ways")
+    beams = stored(graph.drop("fresh").join(queries, "node", "left_semi").join(nodes.withColumnRenamed("vector", "query"), "node")
                    .withColumn("open", F.transform("ids", lambda _: F.lit(True))), "beams")
     tasks = max(-(-beams.count() * 8 // NODES_PER_TASK), 2)
     for _ in range(STEPS):
@@ -230,7 +247,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
             F.arrays_zip("ids", "open"), lambda x: x["open"])["ids"]).alias("at"))
         if edge.isEmpty():
             break
-        met = (edge.select("node", F.col("at")).join(graph.select(F.col("node").alias("at"), F.col("ids").alias("next")), "at")
+        met = (edge.select("node", "at").join(ways, "at")
                .select("node", F.explode("next").alias("other")).where("node != other").distinct()
                .join(nodes.withColumnRenamed("node", "other"), "other"))
         beams = stored(met.select("node", "other", "vector").unionByName(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quarry.llm import neighbours
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.page_text import best_path, page_texts, parse, text_at
 from quarry.llm.url_filter import host_links, judge_urls
@@ -143,6 +144,22 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") % 20 == 0).count() == 2
 
 
+def test_neighbours_are_found_beyond_the_leaves(spark, monkeypatch):
+    """Leaves that hold one per cent of the vectors only start the graph; its rounds have to find the rest."""
+    monkeypatch.setattr(neighbours, "LEAF", 64)
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(6000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0).toPandas()
+    hits = []
+    for q, own in found.groupby("query_id"):
+        scores = vectors.astype(float) @ vectors[q].astype(float)
+        scores[q] = -np.inf
+        hits.append(len(set(np.argsort(-scores)[:20]) & set(own.vec_id)) / 20)
+    assert len(hits) == 300 and np.mean(hits) >= 0.95 and min(hits) >= 0.6
+
+
 @pytest.fixture()
 def folder(spark, scratch):
     """Documents with invented insults, a copy, a benchmark passage and a made-up address."""
