@@ -11,6 +11,9 @@ words and then of its distinct word pairs.  The questions are dealt out by range
 64-bit hashes, more ranges the more words there are, so counts are exact at any
 size, no task holds all of them, and a common word weighs no more than a rare one.  A
 longer context falls back to a shorter one where it has been seen little.
+
+Where the target is a part of the documents themselves, each is scored by models that
+leave it out.  Otherwise a high score would mostly tell what the models have seen.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
@@ -54,9 +57,9 @@ def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, size).T).view(kind).ravel()
 
 
-def _chunks(role: int) -> Callable:
-    """Gather texts into chunks; a word becomes its place among the chunk's distinct words, the most frequent first."""
-    def chunk(number: int, parts: list[tuple]) -> pa.RecordBatch:
+def _chunks() -> Callable:
+    """Gather texts of one role into chunks; a word becomes its place among the distinct ones, the most frequent first."""
+    def chunk(role: int, number: int, parts: list[tuple]) -> pa.RecordBatch:
         rows, hashes, sizes = zip(*parts)
         distinct, words, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         order = np.argsort(-counts, kind="stable")
@@ -70,17 +73,20 @@ def _chunks(role: int) -> Callable:
             ["chunk", "role", "rows", "sizes", "distinct", "words", "n_words", "n_texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size, number = [], 0, 0
-        for batch in batches:
-            for start, end in text_slices(batch.column(1)):
-                words = hash_words(batch.column(1).slice(start, end - start), ALPHANUMERIC)
-                parts.append((batch.column(0).slice(start, end - start), words.hashes, np.diff(words.offsets)))
-                size += len(words.hashes)
-                if size >= CHUNK_WORDS:
-                    yield chunk(number, parts)
-                    parts, size, number = [], 0, number + 1
-        if parts:
-            yield chunk(number, parts)
+        open_chunks, number = {}, 0
+        for mixed in batches:
+            roles = mixed.column(2).to_numpy()
+            for role in np.unique(roles).tolist():
+                rows, texts, _ = mixed.filter(pa.array(roles == role)).columns
+                for start, end in text_slices(texts):
+                    words = hash_words(texts.slice(start, end - start), ALPHANUMERIC)
+                    parts = open_chunks.setdefault(role, [])
+                    parts.append((rows.slice(start, end - start), words.hashes, np.diff(words.offsets)))
+                    if sum(len(hashes) for _, hashes, _ in parts) >= CHUNK_WORDS:
+                        yield chunk(role, number, open_chunks.pop(role))
+                        number += 1
+        for role, parts in open_chunks.items():
+            yield chunk(role, number, parts)
     return run
 
 
@@ -159,19 +165,29 @@ def _ask_pairs(bits: int) -> Callable:
     return run
 
 
-def _score(n_words: np.ndarray, n_texts: np.ndarray, rare: np.ndarray, vocabulary: int) -> Callable:
+def _within(owner: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """How often each term occurs in its own text."""
+    _, place, counts = np.unique(owner * (terms.max(initial=0) + 1) + terms, return_inverse=True, return_counts=True)
+    return counts[place]
+
+
+def _score(n_words: np.ndarray, n_texts: np.ndarray, rare: np.ndarray, vocabulary: int, leave_out: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
             sizes, starts, words, counts, known, pairs = _pairs(row)
             place = np.unique(pairs, return_inverse=True)[1]
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            own_words = _within(owner, np.where(known, np.arange(len(known)), len(known))[words])
+            own_pairs = _within(owner, place)
             gain = np.zeros(len(words) + 1)
-            for sign, single, double, total, texts, unknown in zip(
-                    (1, -1), counts, _totals(row["pair_counts"]), n_words, n_texts, rare):
-                single = np.where(known, single, unknown)[words]
+            for side, sign, single, double, total, texts, unknown in zip(
+                    (TARGET, BACKGROUND), (1, -1), counts, _totals(row["pair_counts"]), n_words, n_texts, rare):
+                own = int(leave_out and row["role"] & side != 0)  # whether the model has counted these texts
+                single = np.where(known, single, unknown)[words] - own * own_words
                 context = np.roll(single, 1)
-                context[starts] = texts
-                shorter = (single + 1) / (total + vocabulary)
-                gain[1:] += sign * np.log((double[place] + BACK_OFF * shorter) / (context + BACK_OFF))
+                context[starts] = texts - own
+                shorter = (single + 1) / (total - own * sizes[owner] + vocabulary)
+                gain[1:] += sign * np.log((double[place] - own * own_pairs + BACK_OFF * shorter) / (context + BACK_OFF))
             ends = np.cumsum(sizes)
             gain = np.cumsum(gain)
             yield pa.RecordBatch.from_arrays(
@@ -180,25 +196,30 @@ def _score(n_words: np.ndarray, n_texts: np.ndarray, rare: np.ndarray, vocabular
     return run
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: DataFrame | None = None,
+def cross_entropy_difference(docs: DataFrame, target: DataFrame | Column, background: DataFrame | None = None,
                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document by how much better a model of ``target`` predicts it than one of ``background``.
 
-    ``target`` and ``background`` (``docs`` by default) have a column named like the text
-    column; all their rows count.  Returns one row per row of ``docs``: the id, ``n_words``
+    ``target`` is a condition that holds for the target texts among ``docs``; each document
+    is then scored by counts that leave it out, though not its copies.  Or it is a table
+    of its own, and all counts stay whole.  Tables ``target`` and ``background`` (``docs`` by
+    default) have a column named like the text column; all their rows count.  Returns one row per row of ``docs``: the id, ``n_words``
     and ``score`` in nats per word.  Texts that are null or have no words score 0.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
-    def chunks(texts: DataFrame, role: int) -> DataFrame:
-        row = F.col(id_column) if role & SCORED else F.lit(None).cast(kind)
-        return texts.select(F.struct(row.alias("id")).alias("row"), F.col(text_column).alias("text")).mapInArrow(
-            _chunks(role), f"chunk long, role int, rows array<struct<id:{kind}>>, sizes binary, distinct binary, "
-                           "words binary, n_words long, n_texts long")
-
-    texts = chunks(docs, SCORED if background is not None else SCORED | BACKGROUND).unionByName(chunks(target, TARGET))
-    if background is not None:
-        texts = texts.unionByName(chunks(background, BACKGROUND))
+    def with_role(texts: DataFrame, role: Column) -> DataFrame:
+        row = F.col(id_column) if texts is docs else F.lit(None).cast(kind)
+        return texts.select(F.struct(row.alias("id")).alias("row"), F.col(text_column).alias("text"), role.alias("role"))
+
+    among = isinstance(target, Column)
+    role = F.lit(SCORED if background is not None else SCORED | BACKGROUND)
+    texts = with_role(docs, F.when(target, role.bitwiseOR(F.lit(TARGET))).otherwise(role) if among else role)
+    for others, role in ((None if among else target, TARGET), (background, BACKGROUND)):
+        if others is not None:
+            texts = texts.unionByName(with_role(others.select(text_column), F.lit(role)))
+    texts = texts.mapInArrow(_chunks(), f"chunk long, role int, rows array<struct<id:{kind}>>, sizes binary, "
+                                        "distinct binary, words binary, n_words long, n_texts long")
     texts = stored(texts, "text_chunks")
     sums = texts.agg(F.sum("n_words"), *(F.sum(F.when(F.col("role").bitwiseAND(side) != 0, F.col(n)).otherwise(0))
                                          for n in ("n_words", "n_texts") for side in (TARGET, BACKGROUND))).first()
@@ -213,7 +234,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
     asked = texts.select("chunk", "role", "sizes", "distinct", "words", "word_counts").mapInArrow(_ask_pairs(bits), _ASKED)
     told = asked.groupBy("range").applyInArrow(_add_up, _TOLD).where(F.col("role") >= SCORED)
     return (texts.where(F.col("role") >= SCORED).join(_by_chunk(told, "pair_counts"), "chunk", "left")
-            .select("rows", "sizes", "distinct", "words", "word_counts", "pair_counts")
-            .mapInArrow(_score(np.array(sums[:2]), np.array(sums[2:]), np.array(rare), known + 1),
+            .select("role", "rows", "sizes", "distinct", "words", "word_counts", "pair_counts")
+            .mapInArrow(_score(np.array(sums[:2]), np.array(sums[2:]), np.array(rare), known + 1, among),
                         f"row struct<id:{kind}>, n_words long, score double")
             .select(F.col("row.id").alias(id_column), "n_words", "score"))

@@ -98,12 +98,12 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document reads like those labelled good, against all documents.
 
-    Good documents that are held out take no part in the target model, so their
-    scores show how well it generalises.
+    Every document is scored by models that leave it out.  Good documents that are held
+    out take no part in the target model at all, so their scores show how well it generalises.
     """
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    good = docs.join(labels.where((F.col("quality") == 1) & ~held_out()), "doc_id", "left_semi")
-    return cross_entropy_difference(docs, good.select("text"))
+    good = labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id", F.lit(True).alias("good")).distinct()
+    return cross_entropy_difference(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
