@@ -212,28 +212,25 @@ def neighbour_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add newly met nodes to the beams of the queries in a partition; ``open`` marks them."""
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    table = pa.Table.from_batches(parts).combine_chunks()
-    is_beam = table["vector"].is_null().to_numpy()
-    beams, met = table.filter(pa.array(is_beam)), table.filter(pa.array(~is_beam))
-    old, row = _flat(beams["ids"].combine_chunks())
-    queries = beams["node"].to_numpy()
-    own = _vectors(beams["query"].combine_chunks())
-    order = np.argsort(queries)
-    which = order[np.searchsorted(queries[order], met["node"].to_numpy())]
-    scores = np.einsum("ij,ij->i", own[which], _vectors(met["vector"].combine_chunks())) if len(met) else np.empty(0)
-    lists = _lists(np.concatenate([queries[row], queries[which]]), np.concatenate([old, met["other"].to_numpy()]),
-                   np.concatenate([_flat(beams["scores"].combine_chunks())[0], scores]).astype(np.float32), BEAM)
-    before = np.rec.fromarrays([queries[row], old])
-    flat, at = _flat(lists.column(1))
-    fresh = ~np.isin(np.rec.fromarrays([lists.column(0).to_numpy()[at], flat]), before)
-    vectors = beams["query"].take(pa.array(order[np.searchsorted(queries[order], lists.column(0).to_numpy())]))
-    yield pa.RecordBatch.from_arrays(
-        [*lists.columns, pa.ListArray.from_arrays(lists.column(1).offsets, pa.array(fresh)), vectors.combine_chunks()
-         if isinstance(vectors, pa.ChunkedArray) else vectors], ["node", "ids", "scores", "open", "query"])
+    """Add the nodes that each query has newly met to its beam; ``open`` marks them."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        queries, query = batch["node"].to_numpy(), batch["query"]
+        old, row = _flat(batch["ids"])
+        sizes = np.diff(batch["met"].offsets.to_numpy())
+        met, which = batch["met"].flatten(), np.repeat(np.arange(len(batch)), sizes)
+        scores = np.einsum("ij,ij->i", _vectors(query)[which], _vectors(met.field("vector"))) if len(met) else np.empty(0)
+        lists = _lists(np.concatenate([queries[row], queries[which]]),
+                       np.concatenate([old, met.field("other").to_numpy(zero_copy_only=False)]).astype(np.int64),
+                       np.concatenate([_flat(batch["scores"])[0], scores]).astype(np.float32), BEAM)
+        flat, at = _flat(lists.column(1))
+        own = lists.column(0).to_numpy()
+        fresh = ~np.isin(np.rec.fromarrays([own[at], flat]), np.rec.fromarrays([queries[row], old]))
+        order = np.argsort(queries)
+        yield pa.RecordBatch.from_arrays(
+            [*lists.columns, pa.ListArray.from_arrays(lists.column(1).offsets, pa.array(fresh)),
+             query.take(pa.array(order[np.searchsorted(queries[order], own)]))], ["node", "ids", "scores", "open", "query"])
 
 
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
@@ -241,7 +238,6 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     ways = stored(_links(graph).groupBy(F.col("centre").alias("at")).agg(F.collect_set("member").alias("next")), "ways")
     beams = stored(graph.drop("fresh").join(queries, "node", "left_semi").join(nodes.withColumnRenamed("vector", "query"), "node")
                    .withColumn("open", F.transform("ids", lambda _: F.lit(True))), "beams")
-    tasks = max(-(-beams.count() * 8 // NODES_PER_TASK), 2)
     for _ in range(STEPS):
         edge = beams.select("node", "ids", F.explode(F.filter(
             F.arrays_zip("ids", "open"), lambda x: x["open"])["ids"]).alias("at"))
@@ -249,10 +245,12 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
             break
         met = (edge.select("node", "at").join(ways, "at")
                .select("node", F.explode("next").alias("other")).where("node != other").distinct()
-               .join(nodes.withColumnRenamed("node", "other"), "other"))
-        beams = stored(met.select("node", "other", "vector").unionByName(
-            beams.select("node", "ids", "scores", "query"), allowMissingColumns=True)
-            .repartition(tasks, "node").mapInArrow(_advance, f"{_LISTS}, open array<boolean>, query binary"), "beams")
+               .join(nodes.withColumnRenamed("node", "other"), "other")
+               .groupBy("node").agg(F.collect_list(F.struct("other", "vector")).alias("met")))
+        # A query meets at most the ways of its whole beam, so a row stays small.
+        beams = stored(beams.join(met, "node", "left").select(
+            "node", "ids", "scores", "query", F.coalesce("met", F.expr("array()").cast(met.schema["met"].dataType)).alias("met"))
+            .mapInArrow(_advance, f"{_LISTS}, open array<boolean>, query binary"), "beams")
     return beams.select("node", "ids")
 
 
