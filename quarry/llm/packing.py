@@ -14,7 +14,10 @@ filled bin into a fuller one, so the sum of squared fills grows and the search e
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -90,63 +93,92 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _give_away(item: tuple[int, int], others: list[list[tuple[int, int]]], fills: list[int],
-               own_fill: int, capacity: int) -> tuple[int, list[tuple[int, int]]] | None:
-    """Another bin that can take ``item``, and what it gives in return, if that raises the squared fill."""
-    size = item[0]
-    best: tuple[int, int, list[tuple[int, int]]] | None = None
-    for at, (held, fill) in enumerate(zip(others, fills)):
-        missing = size - (capacity - fill)
-        if missing <= 0:
-            return at, []
-        if fill < own_fill - size:
-            continue
-        k = bisect_left(held, (missing, -1))
-        if k < len(held) and held[k][0] < size and (best is None or held[k][0] < best[0]):
-            best = held[k][0], at, [held[k]]
-        low, high = 0, len(held) - 1
-        while low < high:
-            both = held[low][0] + held[high][0]
-            if both < missing:
-                low += 1
-            else:
-                if both < size and (best is None or both < best[0]):
-                    best = both, at, [held[low], held[high]]
-                high -= 1
-    return (best[1], best[2]) if best else None
+class _Offers:
+    """What the bins could give back for a piece: nothing, one piece or two.
+
+    ``reach[t]`` is the largest piece that some bin takes if it gives away pieces
+    of ``t`` tokens, so one look at it replaces a search through all bins.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self.reach = np.full(capacity + 1, -1)
+        self.rooms: dict[int, int] = {}  # of the bins that take part
+        self._by_sum: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
+
+    @staticmethod
+    def _sums(held: list[tuple[int, int]]) -> set[int]:
+        few = [size for size, n in Counter(size for size, _ in held).items() for _ in range(min(n, 2))]
+        return {0, *few, *(a + b for a, b in combinations(few, 2))}
+
+    def add(self, at: int, held: list[tuple[int, int]], room: int) -> None:
+        self.rooms[at] = room
+        for total in self._sums(held):
+            heappush(self._by_sum[total], (-room, at))
+            self.reach[total] = max(self.reach[total], total + room)
+
+    def remove(self, at: int, held: list[tuple[int, int]]) -> None:
+        del self.rooms[at]
+        for total in self._sums(held):
+            offers = self._by_sum[total]
+            while offers and self.rooms.get(offers[0][1]) != -offers[0][0]:  # a bin's room only shrinks
+                heappop(offers)
+            self.reach[total] = total - offers[0][0] if offers else -1
+
+    def best(self, size: int) -> tuple[int, int] | None:
+        """The bin that takes a piece of ``size`` for the fewest tokens, and how many it gives back."""
+        enough = self.reach[:size] >= size
+        total = int(enough.argmax())
+        return (self._by_sum[total][0][1], total) if enough[total] else None
+
+
+def _pieces_of(held: list[tuple[int, int]], total: int) -> list[tuple[int, int]]:
+    """None, one or two of the sorted pieces that have ``total`` tokens together."""
+    if not total:
+        return []
+    k = bisect_left(held, (total, -1))
+    if k < len(held) and held[k][0] == total:
+        return [held[k]]
+    low, high = 0, len(held) - 1
+    while held[low][0] + held[high][0] != total:
+        if held[low][0] + held[high][0] < total:
+            low += 1
+        else:
+            high -= 1
+    return [held[low], held[high]]
 
 
 def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
     """Empty underfull bins by moves and exchanges, while fewer bins could hold everything."""
     least = max(-(-sum(sizes) // capacity), sum(2 * s > capacity for s in sizes))
-    fill = [sum(sizes[i] for i in b) for b in bins]
-    full = [b for b, f in zip(bins, fill) if f == capacity]
-    order = sorted((k for k, f in enumerate(fill) if f < capacity), key=fill.__getitem__, reverse=True)
-    pool = [sorted((sizes[i], i) for i in bins[k]) for k in order]
-    fills = [fill[k] for k in order]
-    done: list[list[tuple[int, int]]] = []
-    while len(pool) > 1 and len(full) + len(done) + len(pool) > least:
-        own, own_fill = pool.pop(), fills.pop()
-        moved = True
-        while own and moved:
-            moved = False
-            for item in reversed(own):
-                found = _give_away(item, pool, fills, own_fill, capacity)
-                if found:
-                    at, back = found
-                    own.remove(item)
-                    insort(pool[at], item)
-                    for other in back:
-                        pool[at].remove(other)
-                        insort(own, other)
-                    gain = item[0] - sum(size for size, _ in back)
-                    fills[at] += gain
-                    own_fill -= gain
-                    moved = True
-                    break
-        if own:
-            done.append(own)
-    return full + [[i for _, i in held] for held in done + pool]
+    held = [sorted((sizes[i], i) for i in b) for b in bins]
+    fills = [sum(size for size, _ in own) for own in held]
+    offers = _Offers(capacity)
+    for at, fill in enumerate(fills):
+        if fill < capacity:
+            offers.add(at, held[at], capacity - fill)
+    order = [(fills[at], at) for at in offers.rooms]
+    heapify(order)
+    left = len(bins)
+    while order and left > least:
+        fill, at = heappop(order)
+        if at not in offers.rooms or fill != fills[at]:
+            continue  # it has been filled up since
+        own = held[at]
+        offers.remove(at, own)
+        while found := next(((item, *offer) for item in reversed(own) if (offer := offers.best(item[0]))), None):
+            item, other, total = found
+            offers.remove(other, held[other])
+            back = _pieces_of(held[other], total)
+            own.remove(item)
+            held[other] = sorted({*held[other], item}.difference(back))
+            for piece in back:
+                insort(own, piece)
+            fills[other] += item[0] - total
+            if fills[other] < capacity:
+                offers.add(other, held[other], capacity - fills[other])
+                heappush(order, (fills[other], other))
+        left -= not own
+    return [[i for _, i in own] for own in held if own]
 
 
 def _pack(capacity: int) -> Callable:
