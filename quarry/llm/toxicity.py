@@ -2,8 +2,9 @@
 
 A text's terms are its distinct words and the first bytes of longer words, which
 catch inflected and compound forms.  Terms that toxic and other labelled texts use
-about equally often are left out.  The machine learns a weight for each remaining
-term and for each pair, such as an insult next to the mention of a group.
+about equally often are left out, unless they tell the two apart together with a
+word close by.  The machine learns a weight for each remaining term and for each
+pair, such as an insult next to the mention of a group.
 """
 
 from __future__ import annotations
@@ -11,20 +12,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.factorization import FactorizationMachine, fit
 from quarry.llm.storage import shared
-from quarry.llm.words import ALPHANUMERIC, FOLDED, RunHashes, text_slices, word_runs
+from quarry.llm.words import ALPHANUMERIC, FOLDED, RunHashes, hash_words, mix, text_slices, word_runs
 
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6, 7, 8)
-#: Bounds of what is learned from: labelled texts, and terms that tell the labels apart.
-MOST_TEXTS, MOST_TERMS = 30_000, 8_192
-#: By how many standard errors a term's shares among toxic and other texts must differ.
+#: The most labelled texts that are learned from.
+MOST_TEXTS = 30_000
+#: By how many standard errors the shares of a term, or of a pair, among toxic and other texts must differ.
 LEAST_DIFFERENCE = 5.0
+#: Two words make a pair if they are at most so many words apart, and count if so many labelled texts have the pair.
+PAIR_REACH, PAIR_TEXTS = 5, 20
 
 
 def _terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -48,20 +52,91 @@ def _terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
     return pairs // BUCKETS, pairs % BUCKETS
 
 
+def _near_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different words that are close to each other, once a text: the texts and both buckets in one number."""
+    words = hash_words(texts, ALPHANUMERIC)
+    buckets = (words.hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    found_owners, found_pairs = [owners[:0]], [buckets[:0]]
+    for apart in range(1, PAIR_REACH + 1):
+        left, right = buckets[:-apart], buckets[apart:]
+        both = np.flatnonzero((owners[:-apart] == owners[apart:]) & (left != right))
+        left, right = left[both], right[both]
+        found_owners.append(owners[both])
+        found_pairs.append(np.minimum(left, right) * BUCKETS + np.maximum(left, right))
+    owners, pairs = np.concatenate(found_owners), np.concatenate(found_pairs)
+    order = np.lexsort((pairs, owners))
+    owners, pairs = owners[order], pairs[order]
+    first = np.ones(len(pairs), bool)
+    first[1:] = (pairs[1:] != pairs[:-1]) | (owners[1:] != owners[:-1])
+    return owners[first], pairs[first]
+
+
+def _pair_buckets(pairs: np.ndarray) -> np.ndarray:
+    return (mix(pairs.view(np.uint64)) & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, BUCKETS), np.int64)
+    """Clean and toxic texts by term bucket, and by ``BUCKETS`` plus the bucket of a pair."""
+    counts = np.zeros((2, 2 * BUCKETS), np.int64)
     for batch in batches:
         labels, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
         for start, end in text_slices(texts):
-            owners, buckets = _terms(texts.slice(start, end - start))
-            toxic = labels[start:end][owners] == 1
-            counts[0] += np.bincount(buckets[~toxic], minlength=BUCKETS)
-            counts[1] += np.bincount(buckets[toxic], minlength=BUCKETS)
+            own = texts.slice(start, end - start)
+            owners, buckets = _terms(own)
+            pair_owners, pairs = _near_pairs(own)
+            toxic = labels[start:end][np.concatenate([owners, pair_owners])] == 1
+            buckets = np.concatenate([buckets, BUCKETS + _pair_buckets(pairs)])
+            counts[0] += np.bincount(buckets[~toxic], minlength=2 * BUCKETS)
+            counts[1] += np.bincount(buckets[toxic], minlength=2 * BUCKETS)
     used = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])],
                                      ["bucket", "clean", "toxic"])
 
 
+def _count_pairs(sent) -> Callable:
+    """Clean and toxic texts by pair, for pairs in the buckets sent."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+            for start, end in text_slices(texts):
+                owners, pairs = _near_pairs(texts.slice(start, end - start))
+                keep = sent.value[_pair_buckets(pairs)]
+                toxic = labels[start:end][owners[keep]]
+                pairs, at = np.unique(pairs[keep], return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pairs), pa.array(np.bincount(at[toxic == 0], minlength=len(pairs))),
+                     pa.array(np.bincount(at[toxic == 1], minlength=len(pairs)))], ["pair", "clean", "toxic"])
+    return run
+
+
+def _telling(counts: DataFrame, key: str, clean: int, toxic: int, least_texts: int = 1) -> pd.DataFrame:
+    """The keys whose shares among ``clean`` and ``toxic`` texts differ clearly, and by how many standard errors."""
+    share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    # Several words of one text may share a bucket, so a share may exceed 1.
+    spread = F.sqrt(F.greatest(share * (1 - share), F.lit(0.0)) * (1 / clean + 1 / toxic) + 1e-12)
+    difference = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) / spread
+    return (counts.groupBy(key).agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .where(F.col("clean") + F.col("toxic") >= least_texts).select(key, difference.alias("difference"))
+            .where(F.col("difference") >= LEAST_DIFFERENCE).orderBy(key).toPandas())
+
+
+def _telling_terms(texts: DataFrame, clean: int, toxic: int) -> np.ndarray:
+    """Buckets of the terms that tell the labels apart alone, or better in a pair than either term alone."""
+    found = _telling(texts.mapInArrow(_count_terms, "bucket long, clean long, toxic long"), "bucket", clean, toxic)
+    buckets = found["bucket"].to_numpy(np.int64)
+    single = buckets < BUCKETS
+    alone = np.zeros(BUCKETS)
+    alone[buckets[single]] = found["difference"].to_numpy(float)[single]
+    suspected = np.zeros(BUCKETS, bool)
+    suspected[buckets[~single] - BUCKETS] = True
+    pairs = _telling(texts.mapInArrow(_count_pairs(shared(texts.sparkSession, suspected)),
+                                      "pair long, clean long, toxic long"), "pair", clean, toxic, PAIR_TEXTS)
+    both = np.stack(np.divmod(pairs["pair"].to_numpy(np.int64), BUCKETS))
+    better = pairs["difference"].to_numpy(float) > alone[both].max(axis=0)
+    return np.union1d(buckets[single], both[:, better])
+
+
 def _known_terms(sent) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,14 +166,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     rows = np.zeros(BUCKETS, np.int32)
     if clean and toxic:
-        share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
-        difference = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(
-            share * (1 - share) * (1 / clean + 1 / toxic) + 1e-12)
-        telling = (texts.mapInArrow(_count_terms, "bucket long, clean long, toxic long")
-                   .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-                   .select("bucket", difference.alias("difference")).where(F.col("difference") >= LEAST_DIFFERENCE)
-                   .orderBy(F.desc("difference"), "bucket").limit(MOST_TERMS).toPandas())
-        rows[telling["bucket"].to_numpy(np.int64)] = np.arange(1, len(telling) + 1)
+        telling = _telling_terms(texts, clean, toxic)
+        rows[telling] = np.arange(1, len(telling) + 1)
     sent = shared(docs.sparkSession, rows)
     known = texts.mapInArrow(_known_terms(sent), "label int, rows array<int>").toPandas()
     owners = np.repeat(np.arange(len(known)), known["rows"].map(len).to_numpy(np.int64))
