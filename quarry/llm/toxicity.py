@@ -21,8 +21,8 @@ from quarry.llm.words import ALPHANUMERIC, FOLDED, RunHashes, text_slices, word_
 
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6, 7, 8)
-#: Bounds of what is learned from: labelled texts, and terms that tell the labels apart.
-MOST_TEXTS, MOST_TERMS = 30_000, 8_192
+#: The most labelled texts that are learned from.
+MOST_TEXTS = 30_000
 #: By how many standard errors a term's shares among toxic and other texts must differ.
 LEAST_DIFFERENCE = 5.0
 
@@ -97,7 +97,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         telling = (texts.mapInArrow(_count_terms, "bucket long, clean long, toxic long")
                    .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
                    .select("bucket", difference.alias("difference")).where(F.col("difference") >= LEAST_DIFFERENCE)
-                   .orderBy(F.desc("difference"), "bucket").limit(MOST_TERMS).toPandas())
+                   .orderBy(F.desc("difference"), "bucket").toPandas())
         rows[telling["bucket"].to_numpy(np.int64)] = np.arange(1, len(telling) + 1)
     sent = shared(docs.sparkSession, rows)
     known = texts.mapInArrow(_known_terms(sent), "label int, rows array<int>").toPandas()
