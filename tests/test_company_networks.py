@@ -9,6 +9,7 @@ from quarry.operators.circles import circles
 from quarry.operators.closest_sets import closest_sets
 from quarry.operators.cores import core_clusters, core_numbers
 from quarry.plans import registry_queries as rq
+from quarry.session import written
 from tests.test_components import union_find
 
 
@@ -124,3 +125,10 @@ def test_company_reports_match_brute_force(spark, data_dir):
     cores = peeled([((0, key, ""), (1, *member)) for key, own in sets.items() for member in own])
     expected = {key: (cores[0, key, ""][0], cores[0, key, ""][1][1]) if (0, key, "") in cores else (0, key) for key in keys}
     assert {r.cnpj: (r.core, r.cluster_id) for r in rq.company_cores(spark, folder).collect()} == expected
+
+
+def test_steps_of_a_loop_are_not_broadcast(spark, capsys):
+    table = written(spark.range(100), "test")
+    table.join(spark.range(10), "id").explain()
+    table.groupBy("id").count().join(written(spark.range(10), "test"), "id", "left_semi").explain()
+    assert "Broadcast" not in capsys.readouterr().out
