@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from quarry.operators import closest_sets as closest_sets_module
 from quarry.operators.circles import circles
 from quarry.operators.closest_sets import closest_sets
 from quarry.operators.cores import core_clusters, core_numbers
@@ -132,3 +133,17 @@ def test_steps_of_a_loop_are_not_broadcast(spark, capsys):
     table.join(spark.range(10), "id").explain()
     table.groupBy("id").count().join(written(spark.range(10), "test"), "id", "left_semi").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_widespread_members_do_not_pair_all_their_sets(spark, monkeypatch):
+    compared, counts = closest_sets_module._compared, []
+
+    def counted(pairs, *rest):
+        counts.append(pairs.distinct().count())
+        return compared(pairs, *rest)
+
+    monkeypatch.setattr(closest_sets_module, "_compared", counted)
+    sets = {k: {-1, -2, -3, k, 1000 + k} for k in range(300)}
+    found = closest_sets(spark.createDataFrame([(a, m) for a, own in sets.items() for m in own], "id long, member long"))
+    assert {r.id: tuple(r)[1:] for r in found.collect()} == {k: (int(k == 0), 3, 7) for k in sets}
+    assert max(counts) <= 4 * len(sets)
