@@ -5,6 +5,8 @@ each have k neighbours in the set.  It starts as the number of neighbours; in ev
 round it falls to the largest k for which k neighbours are at k or more, until nothing
 changes.  Neighbours are counted by value before they meet in one task, so
 a node with millions of them takes only as many rows as they have different values.
+Nodes that hang on by a single neighbour have core 1 and are taken off first, so the rounds
+work on what may lie deeper.
 """
 
 from __future__ import annotations
@@ -16,11 +18,30 @@ from quarry.operators.components import connected_components
 from quarry.session import written
 
 
+TRIMMED_AT_LEAST = 0.05
+
+
+def _trim(both: DataFrame) -> DataFrame:
+    """Drop the edges of nodes with a single neighbour, while that pays."""
+    left = both.count()
+    while left:
+        before = left
+        several = both.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id").transform(written, "cores")
+        both = (both.join(several, "id", "left_semi").join(several.withColumnRenamed("id", "other"), "other", "left_semi")
+                .transform(written, "cores"))
+        left = both.count()
+        if before - left <= TRIMMED_AT_LEAST * before:
+            break
+    return both
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``id, core`` for every node of the undirected ``edges`` (``src``, ``dst``); repeats and self-loops don't count."""
     once = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).where("a != b").distinct()
     both = once.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
         once.select(F.col("b").alias("id"), F.col("a").alias("other"))).transform(written, "cores")
+    nodes = both.select("id").distinct()
+    both = _trim(both)
     cores = both.groupBy("id").agg(F.count(F.lit(1)).alias("core")).transform(written, "cores")
     falling = Window.partitionBy("id").orderBy(F.desc("value"))
     changed = True
@@ -32,7 +53,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         now = cores.join(supported, "id").select("id", F.col("core").alias("before"), F.least("core", "supported").alias("core")).transform(written, "cores")
         changed = not now.where("core != before").isEmpty()
         cores = now.select("id", "core")
-    return cores
+    return nodes.join(cores, "id", "left").select("id", F.coalesce("core", F.lit(1)).alias("core")).transform(written, "cores")
 
 
 def core_clusters(edges: DataFrame, cores: DataFrame) -> DataFrame:

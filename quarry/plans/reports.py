@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions import count_present, lenient_int, locale_number
 from quarry.operators.closest_sets import closest_sets
+from quarry.operators.common_members import common_members
 from quarry.operators.cores import core_clusters, core_numbers
 from quarry.plans import registry as reg
-from quarry.session import work_root
+from quarry.session import work_root, written
 
 RAW_COLUMNS = [f"_c{i}" for i in range(7)]
 
@@ -359,13 +360,20 @@ def company_cores(company_raw: DataFrame, partner_raw: DataFrame) -> DataFrame:
     A company has core k if it belongs to a group in which every company has k partners of
     the group, and every partner sits in k of its companies.  Core 0 means no partners.
     """
-    # Companies come before partners, so a cluster is named after its smallest company.
-    company = F.struct(F.lit(0).alias("kind"), F.col("id").alias("name"), F.lit("").alias("document")).alias("src")
-    person = F.struct(F.lit(1).alias("kind"), F.col("member._c2").alias("name"), F.col("member._c3").alias("document")).alias("dst")
-    sets, keys = _partner_sets(company_raw, partner_raw)
-    edges = sets.distinct().join(keys, "id", "left_semi").select(company, person).checkpoint()
+    # A partner of a single company gives it core 1 and ties it to no other.
+    partners = common_members(*_partner_sets(company_raw, partner_raw))
+    shared = partners.where("member is not null")
+    # Numbers follow the order of the keys, and companies come before partners, so a cluster's lowest number is its smallest company.
+    companies = (shared.select("id").distinct().orderBy("id")
+                 .select("id", F.monotonically_increasing_id().alias("src")).transform(written, "company_cores"))
+    people = (shared.select("member").distinct()
+              .select("member", (F.monotonically_increasing_id() + F.lit(1 << 62)).alias("dst")).transform(written, "company_cores"))
+    edges = shared.join(companies, "id").join(people, "member").select("src", "dst").transform(written, "company_cores")
     cores = core_numbers(edges)
-    placed = (core_clusters(edges, cores).join(cores, "id").where("id.kind = 0")
-              .select(F.col("id.name").alias(reg.KEY), "core", F.col("cluster.name").alias("cluster_id")))
-    return _company_keys(company_raw).join(placed, reg.KEY, "left").select(
+    smallest = companies.select(F.col("id").alias("cluster_id"), F.col("src").alias("cluster"))
+    placed = (core_clusters(edges, cores).join(cores, "id").withColumnRenamed("id", "src").join(companies, "src")
+              .join(smallest, "cluster").select("id", "core", "cluster_id"))
+    with_partners = partners.select("id").distinct().join(placed, "id", "left").select(
+        F.col("id").alias(reg.KEY), F.coalesce("core", F.lit(1)).alias("core"), "cluster_id")
+    return _company_keys(company_raw).join(with_partners, reg.KEY, "left").select(
         reg.KEY, F.coalesce("core", F.lit(0)).cast("int").alias("core"), F.coalesce("cluster_id", reg.KEY).alias("cluster_id"))

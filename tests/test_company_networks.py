@@ -10,6 +10,7 @@ from quarry.operators.circles import circles
 from quarry.operators.closest_sets import closest_sets
 from quarry.operators.cores import core_clusters, core_numbers
 from quarry.plans import registry_queries as rq
+from quarry.plans import reports
 from quarry.session import written
 from tests.test_components import union_find
 
@@ -147,3 +148,19 @@ def test_widespread_members_do_not_pair_all_their_sets(spark, monkeypatch):
     found = closest_sets(spark.createDataFrame([(a, m) for a, own in sets.items() for m in own], "id long, member long"))
     assert {r.id: tuple(r)[1:] for r in found.collect()} == {k: (int(k == 0), 3, 7) for k in sets}
     assert max(counts) <= 4 * len(sets)
+
+
+def test_partners_of_one_company_stay_out_of_the_rounds(spark, monkeypatch):
+    numbers, edges = reports.core_numbers, []
+
+    def counted(links):
+        edges.append(links.count())
+        return numbers(links)
+
+    monkeypatch.setattr(reports, "core_numbers", counted)
+    companies = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("e",)], "_c0 string")
+    # Made-up partners: two sit in both a and b, all others in a single company.
+    listed = [(c, f"P{k}", "1") for c in "ba" for k in (1, 2)] + [("a", f"Q{k}", "2") for k in range(50)] + [("d", "R", "3"), ("x", "R", "3"), ("e", "S", "4")]
+    found = reports.company_cores(companies, spark.createDataFrame(listed, "_c0 string, _c2 string, _c3 string"))
+    assert {tuple(r) for r in found.collect()} == {("a", 2, "a"), ("b", 2, "a"), ("c", 0, "c"), ("d", 1, "d"), ("e", 1, "e")}
+    assert max(edges) <= 5
