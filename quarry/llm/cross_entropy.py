@@ -12,6 +12,9 @@ words and then of its distinct word pairs.  The questions are dealt out by range
 size, no task holds all of them, and a common word weighs no more than a rare one.  A
 longer context falls back to a shorter one where it has been seen little.
 
+The chunks are stored in buckets, so the texts are never shuffled: only ids, questions and
+counts travel.
+
 Where the target is a part of the documents themselves, each is scored by models that
 leave it out.  Otherwise a high score would mostly tell what the models have seen.
 """
@@ -26,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import stored, stored_in_buckets
 from quarry.llm.words import ALPHANUMERIC, hash_words, mix, text_slices
 
 #: Words in a chunk, and at most about as many in a range of hashes.
@@ -40,7 +43,7 @@ TARGET, BACKGROUND, SCORED = 1, 2, 4
 _UNKNOWN, _START = np.uint64(0), np.uint64(1)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
-_ASKED = "chunk long, role int, range int, keys binary, counts binary"
+_ASKED = "chunk long, role int, range int, keys binary, target binary, background binary"
 _TOLD = ("chunk long, role int, range int, target binary, background binary, "
          "known long, rare_target long, rare_background long")
 
@@ -65,12 +68,13 @@ def _chunks() -> Callable:
         order = np.argsort(-counts, kind="stable")
         distinct, words = distinct[order], np.argsort(order)[words]  # small numbers pack better
         rows, sizes = pa.concat_arrays(rows), np.concatenate(sizes).astype(np.int64)
+        rows = pa.StructArray.from_arrays([*rows.flatten(), pa.array(sizes)], ["id", "chosen", "n_words"])
         return pa.RecordBatch.from_arrays(
             [pa.array([role << 60 | TaskContext.get().partitionId() << 28 | number]), pa.array([role], pa.int32()),
-             pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), pa.array([_pack(sizes)]),
+             pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
              pa.array([_pack(distinct)]), pa.array([_pack(words.astype(np.int64))]), pa.array([len(words)]),
              pa.array([np.count_nonzero(sizes)])],
-            ["chunk", "role", "rows", "sizes", "distinct", "words", "n_words", "n_texts"])
+            ["chunk", "role", "rows", "distinct", "words", "n_words", "n_texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_chunks, number = {}, 0
@@ -90,26 +94,38 @@ def _chunks() -> Callable:
     return run
 
 
-def _ask(row: dict, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Deal sorted distinct keys and their counts out to the ranges of hashes."""
+def _sizes(row: dict) -> np.ndarray:
+    """How many words each text of a chunk has."""
+    return row["rows"].values.field("n_words").to_numpy()
+
+
+def _counted(row: dict) -> np.ndarray:
+    """Whether the target and the background model count each text of a chunk."""
+    sides = np.repeat([[row["role"] & side != 0] for side in (TARGET, BACKGROUND)], len(row["rows"].values), axis=1)
+    sides[0, row["chosen"] or []] = True
+    return sides
+
+
+def _ask(row: dict, keys: np.ndarray, place: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Deal sorted distinct keys and their counts out to the ranges of hashes; each word's key is at ``place``."""
+    sizes = _sizes(row)
+    counts = [np.bincount(place, np.repeat(side, sizes), len(keys)).astype(np.int64) for side in _counted(row)]
     firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
     bounds = np.append(np.searchsorted(keys, firsts), len(keys))
     used = np.flatnonzero(np.diff(bounds))
     parts = [slice(bounds[k], bounds[k + 1]) for k in used]
     yield pa.RecordBatch.from_arrays(
         [pa.array([row["chunk"]] * len(used), pa.int64()), pa.array([row["role"]] * len(used), pa.int32()),
-         pa.array(used, pa.int32()), pa.array([_pack(keys[p]) for p in parts], pa.binary()),
-         pa.array([_pack(counts[p]) for p in parts], pa.binary())], ["chunk", "role", "range", "keys", "counts"])
+         pa.array(used, pa.int32()), *(pa.array([_pack(values[p]) for p in parts], pa.binary()) for values in (keys, *counts))],
+        ["chunk", "role", "range", "keys", "target", "background"])
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Add up the counts of one range, and tell every chunk those of its keys; the first row sums up the range."""
     keys = [_unpack(k, np.uint64) for k in asked["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(c) for c in asked["counts"].to_pylist()])
-    role = np.repeat(asked["role"].to_numpy(), [len(k) for k in keys])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    sides = [np.bincount(place, np.where(role & side, counts, 0), len(distinct)).astype(np.int64)
-             for side in (TARGET, BACKGROUND)]
+    sides = [np.bincount(place, np.concatenate([_unpack(c) for c in asked[side].to_pylist()]), len(distinct)).astype(np.int64)
+             for side in ("target", "background")]
     rare = sides[0] + sides[1] < LEAST_COUNT
     places = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
     sums = [np.count_nonzero(~rare), *(int(side[rare].sum()) for side in sides)]
@@ -141,14 +157,13 @@ def _ask_words(bits: int) -> Callable:
         for row in _each(batches):
             distinct = _unpack(row["distinct"], np.uint64)
             order = np.argsort(distinct)
-            counts = np.bincount(_unpack(row["words"]), minlength=len(distinct))
-            yield from _ask(row, distinct[order], counts[order], bits)
+            yield from _ask(row, distinct[order], np.argsort(order)[_unpack(row["words"])], bits)
     return run
 
 
 def _pairs(row: dict) -> tuple[np.ndarray, ...]:
     """Sizes of the texts, where they start, their words, the counts of distinct words, which are known, and word pairs."""
-    sizes, words, distinct = _unpack(row["sizes"]), _unpack(row["words"]), _unpack(row["distinct"], np.uint64)
+    sizes, words, distinct = _sizes(row), _unpack(row["words"]), _unpack(row["distinct"], np.uint64)
     counts = _totals(row["word_counts"])[:, np.argsort(np.argsort(distinct))]
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     known = counts.sum(axis=0) >= LEAST_COUNT
@@ -161,7 +176,7 @@ def _pairs(row: dict) -> tuple[np.ndarray, ...]:
 def _ask_pairs(bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
-            yield from _ask(row, *np.unique(_pairs(row)[-1], return_counts=True), bits)
+            yield from _ask(row, *np.unique(_pairs(row)[-1], return_inverse=True), bits)
     return run
 
 
@@ -181,18 +196,18 @@ def _score(n_words: np.ndarray, n_texts: np.ndarray, rare: np.ndarray, vocabular
             own_pairs = _within(owner, place)
             gain = np.zeros(len(words) + 1)
             for side, sign, single, double, total, texts, unknown in zip(
-                    (TARGET, BACKGROUND), (1, -1), counts, _totals(row["pair_counts"]), n_words, n_texts, rare):
-                own = int(leave_out and row["role"] & side != 0)  # whether the model has counted these texts
+                    _counted(row), (1, -1), counts, _totals(row["pair_counts"]), n_words, n_texts, rare):
+                own = (side & leave_out)[owner]  # whether the model has counted the word's text
                 single = np.where(known, single, unknown)[words] - own * own_words
                 context = np.roll(single, 1)
-                context[starts] = texts - own
+                context[starts] = texts - own[starts]
                 shorter = (single + 1) / (total - own * sizes[owner] + vocabulary)
                 gain[1:] += sign * np.log((double[place] - own * own_pairs + BACK_OFF * shorter) / (context + BACK_OFF))
             ends = np.cumsum(sizes)
             gain = np.cumsum(gain)
             yield pa.RecordBatch.from_arrays(
-                [row["rows"].values, pa.array(sizes), pa.array((gain[ends] - gain[ends - sizes]) / np.maximum(sizes, 1))],
-                ["row", "n_words", "score"])
+                [row["rows"].values.field("id"), pa.array(sizes), pa.array((gain[ends] - gain[ends - sizes]) / np.maximum(sizes, 1))],
+                ["id", "n_words", "score"])
     return run
 
 
@@ -200,41 +215,57 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame | Column, backgr
                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document by how much better a model of ``target`` predicts it than one of ``background``.
 
-    ``target`` is a condition that holds for the target texts among ``docs``; each document
-    is then scored by counts that leave it out, though not its copies.  Or it is a table
-    of its own, and all counts stay whole.  Tables ``target`` and ``background`` (``docs`` by
-    default) have a column named like the text column; all their rows count.  Returns one row per row of ``docs``: the id, ``n_words``
-    and ``score`` in nats per word.  Texts that are null or have no words score 0.
+    ``target`` is a condition that holds for the target texts among ``docs``, or a table that
+    has their ids but no texts; each document is then scored by counts that leave it out,
+    though not its copies.  Or it is a table of texts of its own, and all counts stay whole.
+    Such tables ``target`` and ``background`` (``docs`` by default) have a column named like
+    the text column; all their rows count.  Returns one row per row of ``docs``: the id,
+    ``n_words`` and ``score`` in nats per word.  Texts that are null or have no words score 0.
     """
     kind = docs.schema[id_column].dataType.simpleString()
+    condition = target if isinstance(target, Column) else F.lit(False)
+    among = isinstance(target, Column) or text_column not in target.columns
 
-    def with_role(texts: DataFrame, role: Column) -> DataFrame:
-        row = F.col(id_column) if texts is docs else F.lit(None).cast(kind)
-        return texts.select(F.struct(row.alias("id")).alias("row"), F.col(text_column).alias("text"), role.alias("role"))
+    def with_role(texts: DataFrame, role: int) -> DataFrame:
+        own = (F.col(id_column), condition) if texts is docs else (F.lit(None).cast(kind), F.lit(False))
+        return texts.select(F.struct(own[0].alias("id"), F.coalesce(own[1], F.lit(False)).alias("chosen")).alias("row"),
+                            F.col(text_column).alias("text"), F.lit(role).alias("role"))
 
-    among = isinstance(target, Column)
-    role = F.lit(SCORED if background is not None else SCORED | BACKGROUND)
-    texts = with_role(docs, F.when(target, role.bitwiseOR(F.lit(TARGET))).otherwise(role) if among else role)
+    texts = with_role(docs, SCORED if background is not None else SCORED | BACKGROUND)
     for others, role in ((None if among else target, TARGET), (background, BACKGROUND)):
         if others is not None:
-            texts = texts.unionByName(with_role(others.select(text_column), F.lit(role)))
-    texts = texts.mapInArrow(_chunks(), f"chunk long, role int, rows array<struct<id:{kind}>>, sizes binary, "
+            texts = texts.unionByName(with_role(others.select(text_column), role))
+    texts = texts.mapInArrow(_chunks(), f"chunk long, role int, rows array<struct<id:{kind},chosen:boolean,n_words:long>>, "
                                         "distinct binary, words binary, n_words long, n_texts long")
-    texts = stored(texts, "text_chunks")
-    sums = texts.agg(F.sum("n_words"), *(F.sum(F.when(F.col("role").bitwiseAND(side) != 0, F.col(n)).otherwise(0))
-                                         for n in ("n_words", "n_texts") for side in (TARGET, BACKGROUND))).first()
-    every, *sums = (n or 0 for n in sums)
+    texts = stored_in_buckets(texts, "chunk", "text_chunks")
+
+    # Where the target texts are in their chunks, found by ids alone.
+    chosen = texts.where(F.col("role") >= SCORED).select("chunk", F.posexplode("rows").alias("place", "row"))
+    if among and not isinstance(target, Column):
+        chosen = chosen.join(target.select(F.col(id_column).alias("_id")), F.col("row.id") == F.col("_id"), "left_semi")
+    else:
+        chosen = chosen.where("row.chosen")
+    chosen = stored(chosen.groupBy("chunk").agg(
+        F.collect_list("place").alias("chosen"), F.sum("row.n_words").alias("n_words"),
+        F.count_if(F.col("row.n_words") > 0).alias("n_texts")), "target_places")
+    counted = texts.select("role", "n_words", "n_texts").unionByName(
+        chosen.select(F.lit(TARGET).alias("role"), "n_words", "n_texts"))
+    sums = counted.agg(*(F.sum(F.when(F.col("role").bitwiseAND(side) != 0, F.col(n)).otherwise(0))
+                         for n in ("n_words", "n_texts") for side in (TARGET, BACKGROUND))).first()
+    sums = [n or 0 for n in sums]
+    every = texts.agg(F.sum("n_words")).first()[0] or 0
     bits = max(1, (every // RANGE_WORDS).bit_length())
+    texts = texts.join(chosen.select("chunk", "chosen"), "chunk", "left")
 
-    asked = texts.select("chunk", "role", "distinct", "words").mapInArrow(_ask_words(bits), _ASKED)
+    asked = texts.select("chunk", "role", "rows", "distinct", "words", "chosen").mapInArrow(_ask_words(bits), _ASKED)
     told = stored(asked.groupBy("range").applyInArrow(_add_up, _TOLD), "word_counts")
     known, *rare = (n or 0 for n in told.agg(F.sum("known"), F.sum("rare_target"), F.sum("rare_background")).first())
     texts = texts.join(_by_chunk(told, "word_counts"), "chunk", "left")
 
-    asked = texts.select("chunk", "role", "sizes", "distinct", "words", "word_counts").mapInArrow(_ask_pairs(bits), _ASKED)
+    asked = texts.select("chunk", "role", "rows", "distinct", "words", "chosen", "word_counts").mapInArrow(_ask_pairs(bits), _ASKED)
     told = asked.groupBy("range").applyInArrow(_add_up, _TOLD).where(F.col("role") >= SCORED)
     return (texts.where(F.col("role") >= SCORED).join(_by_chunk(told, "pair_counts"), "chunk", "left")
-            .select("role", "rows", "sizes", "distinct", "words", "word_counts", "pair_counts")
+            .select("role", "rows", "distinct", "words", "chosen", "word_counts", "pair_counts")
             .mapInArrow(_score(np.array(sums[:2]), np.array(sums[2:]), np.array(rare), known + 1, among),
-                        f"row struct<id:{kind}>, n_words long, score double")
-            .select(F.col("row.id").alias(id_column), "n_words", "score"))
+                        f"id {kind}, n_words long, score double")
+            .select(F.col("id").alias(id_column), "n_words", "score"))

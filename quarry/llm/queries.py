@@ -102,8 +102,7 @@ def quality_relevance(spark: SparkSession, folder: str) -> DataFrame:
     out take no part in the target model at all, so their scores show how well it generalises.
     """
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    good = labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id", F.lit(True).alias("good")).distinct()
-    return cross_entropy_difference(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+    return cross_entropy_difference(docs, labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id"))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import fresh_path
+from quarry.session import fresh_path, run_id
 
 FILTER_WORDS = 1 << 18
 
@@ -23,6 +23,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Like :func:`stored`, but dealt into buckets by ``column``.
+
+    Joins on that column then read the files where they lie and shuffle the other table
+    only.  Spark finds the buckets through its catalog; the entry is dropped at once, the
+    files stay.
+    """
+    spark = df.sparkSession
+    table = f"quarry_{name}_{run_id().replace('-', '_')}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), column)
+     .saveAsTable(table, format="parquet", path=fresh_path(spark, "llm", name)))
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def membership_filter(values: DataFrame) -> np.ndarray:
     """A bit map that has the bit of every value in the one long column of ``values``.
 
