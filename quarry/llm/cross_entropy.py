@@ -34,6 +34,8 @@ from quarry.llm.words import ALPHANUMERIC, hash_words, mix, text_slices
 
 #: Words in a chunk, and at most about as many in a range of hashes.
 CHUNK_WORDS, RANGE_WORDS = 1 << 21, 1 << 22
+#: About as many words of a chunk are scored at once.
+SCORED_WORDS = 1 << 17
 LEAST_COUNT = 3
 #: Weight of the shorter context, in observations.
 BACK_OFF = 20.0
@@ -51,7 +53,7 @@ _TOLD = ("chunk long, role int, range int, target binary, background binary, "
 def _pack(values: np.ndarray) -> bytes:
     """Compress 64-bit values, all first bytes before all second bytes and so on."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
@@ -64,15 +66,16 @@ def _chunks() -> Callable:
     """Gather texts of one role into chunks; a word becomes its place among the distinct ones, the most frequent first."""
     def chunk(role: int, number: int, parts: list[tuple]) -> pa.RecordBatch:
         rows, hashes, sizes = zip(*parts)
-        distinct, words, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        distinct, counts = np.unique(np.concatenate(hashes), return_counts=True)
         order = np.argsort(-counts, kind="stable")
-        distinct, words = distinct[order], np.argsort(order)[words]  # small numbers pack better
+        rank = np.argsort(order)  # small numbers pack better
+        words = np.concatenate([rank[np.searchsorted(distinct, part)] for part in hashes])
         rows, sizes = pa.concat_arrays(rows), np.concatenate(sizes).astype(np.int64)
         rows = pa.StructArray.from_arrays([*rows.flatten(), pa.array(sizes)], ["id", "chosen", "n_words"])
         return pa.RecordBatch.from_arrays(
             [pa.array([role << 60 | TaskContext.get().partitionId() << 28 | number]), pa.array([role], pa.int32()),
              pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-             pa.array([_pack(distinct)]), pa.array([_pack(words.astype(np.int64))]), pa.array([len(words)]),
+             pa.array([_pack(distinct[order])]), pa.array([_pack(words)]), pa.array([len(words)]),
              pa.array([np.count_nonzero(sizes)])],
             ["chunk", "role", "rows", "distinct", "words", "n_words", "n_texts"])
 
@@ -168,9 +171,13 @@ def _pairs(row: dict) -> tuple[np.ndarray, ...]:
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     known = counts.sum(axis=0) >= LEAST_COUNT
     word = np.where(known, distinct, _UNKNOWN)[words]
-    before = np.roll(word, 1)
-    before[starts] = _START
-    return sizes, starts, words, counts, known, mix(before * _PAIR + word)
+    pairs = np.roll(word, 1)
+    pairs[starts] = _START
+    pairs *= _PAIR
+    pairs += word
+    for at in range(0, len(pairs), SCORED_WORDS):
+        pairs[at:at + SCORED_WORDS] = mix(pairs[at:at + SCORED_WORDS])
+    return sizes, starts, words, counts, known, pairs
 
 
 def _ask_pairs(bits: int) -> Callable:
@@ -186,28 +193,43 @@ def _within(owner: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return counts[place]
 
 
+def _together(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Texts to score at once, and their words; a long text makes its share larger."""
+    ends = np.cumsum(sizes)
+    bounds = np.append(np.flatnonzero(np.diff((ends - sizes) // SCORED_WORDS, prepend=-1)), len(sizes)).tolist()
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        yield slice(first, last), slice(ends[first] - sizes[first], ends[last - 1])
+
+
 def _score(n_words: np.ndarray, n_texts: np.ndarray, rare: np.ndarray, vocabulary: int, leave_out: bool) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each(batches):
-            sizes, starts, words, counts, known, pairs = _pairs(row)
-            place = np.unique(pairs, return_inverse=True)[1]
+    def scored(row: dict) -> Iterator[pa.RecordBatch]:
+        all_sizes, _, all_words, counts, known, pairs = _pairs(row)
+        pairs = np.unique(pairs, return_inverse=True)[1]
+        pair_counts, counted, ids = _totals(row["pair_counts"]), _counted(row), row["rows"].values.field("id")
+        for some_texts, some_words in _together(all_sizes):
+            sizes, words, place = all_sizes[some_texts], all_words[some_words], pairs[some_words]
+            ends = np.cumsum(sizes)
+            starts = (ends - sizes)[sizes > 0]
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            own_words = _within(owner, np.where(known, np.arange(len(known)), len(known))[words])
+            own_words = _within(owner, np.where(known[words], words, len(known)))
             own_pairs = _within(owner, place)
             gain = np.zeros(len(words) + 1)
             for side, sign, single, double, total, texts, unknown in zip(
-                    _counted(row), (1, -1), counts, _totals(row["pair_counts"]), n_words, n_texts, rare):
+                    counted[:, some_texts], (1, -1), counts, pair_counts, n_words, n_texts, rare):
                 own = (side & leave_out)[owner]  # whether the model has counted the word's text
-                single = np.where(known, single, unknown)[words] - own * own_words
+                single = np.where(known[words], single[words], unknown) - own * own_words
                 context = np.roll(single, 1)
                 context[starts] = texts - own[starts]
                 shorter = (single + 1) / (total - own * sizes[owner] + vocabulary)
                 gain[1:] += sign * np.log((double[place] - own * own_pairs + BACK_OFF * shorter) / (context + BACK_OFF))
-            ends = np.cumsum(sizes)
             gain = np.cumsum(gain)
             yield pa.RecordBatch.from_arrays(
-                [row["rows"].values.field("id"), pa.array(sizes), pa.array((gain[ends] - gain[ends - sizes]) / np.maximum(sizes, 1))],
+                [ids[some_texts], pa.array(sizes), pa.array((gain[ends] - gain[ends - sizes]) / np.maximum(sizes, 1))],
                 ["id", "n_words", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            yield from scored(row)
     return run
 
 
