@@ -7,8 +7,8 @@
 3. NN-descent: in every round each node brings the neighbours it lists and the nearest
    that list it together, and those that are closer to each other than what they
    know take note.  The rounds are Spark joins of neighbours with neighbours; they
-   end when few lists change.  Nodes of one leaf work together: a vector travels
-   once to each leaf that needs it, not once for every link.
+   end when few lists change.  Nodes of near leaves work together: a vector travels
+   once to each group that needs it, not once for every link.
 4. A query follows the graph greedily from its own neighbours: it looks at all
    neighbours of its nearest nodes, in both directions, until no nearer node turns up.
 
@@ -32,6 +32,7 @@ DEGREE, PER_LEAF, PER_ROUND = 32, 12, 8
 ROUNDS, SETTLED = 8, 0.04
 BEAM, STEPS = 64, 4
 NODES_PER_TASK = 4096
+GROUPS, GROUP_NODES = 4, 1 << 14
 
 _LISTS = "node long, ids array<long>, scores array<float>"
 
@@ -73,8 +74,12 @@ def _best(nodes: np.ndarray, others: np.ndarray, scores: np.ndarray, most: int)
     return nodes, others, scores, np.flatnonzero(np.diff(nodes, prepend=nodes[:1] - 1)) if len(nodes) else starts
 
 
-def _lists(nodes: np.ndarray, others: np.ndarray, scores: np.ndarray, most: int) -> pa.RecordBatch:
+def _lists(nodes: np.ndarray, others: np.ndarray, scores: np.ndarray, most: int,
+           ids: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row a node with its best others; with ``ids``, both are given by their place in it."""
     nodes, others, scores, starts = _best(nodes, others, scores, most)
+    if ids is not None:
+        nodes, others = ids[nodes], ids[others]
     bounds = np.append(starts, len(nodes)).astype(np.int32)
     return pa.RecordBatch.from_arrays(
         [pa.array(nodes[starts]), pa.ListArray.from_arrays(bounds, others),
@@ -139,7 +144,7 @@ def _introduce(links: pa.Table, members: pa.Table) -> pa.Table:
     nodes, worst = (members[c].to_numpy()[order] for c in ("node", "worst"))
     vectors = _vectors(members["vector"].combine_chunks())[order]
     centre, fresh = links["centre"].to_numpy(), links["fresh"].to_numpy()
-    member = np.searchsorted(nodes, links["member"].to_numpy())
+    member = np.searchsorted(nodes, links["member"].to_numpy()).astype(np.int32)
     # Two that list each other are linked twice; one fresh link makes both fresh.
     order = np.lexsort((~fresh, member, centre))
     centre, member, fresh = centre[order], member[order], fresh[order]
@@ -163,8 +168,8 @@ def _introduce(links: pa.Table, members: pa.Table) -> pa.Table:
         other = np.take_along_axis(np.broadcast_to(s[:, None, :], scores.shape), near, 2)
         keep = best > np.where(absent, np.inf, worst[member[s]])[:, :, None]
         own = np.broadcast_to(s[:, :, None], near.shape)[keep]
-        found.append((nodes[member[own]], nodes[member[other[keep]]], best[keep]))
-    return pa.Table.from_batches([_lists(*map(np.concatenate, zip(*found)), DEGREE)])
+        found.append((member[own], member[other[keep]], best[keep]))
+    return pa.Table.from_batches([_lists(*map(np.concatenate, zip(*found)), DEGREE, nodes)])
 
 
 def _links(graph: DataFrame) -> DataFrame:
@@ -176,6 +181,25 @@ def _links(graph: DataFrame) -> DataFrame:
     return own.unionByName(back).select("centre", F.col("ids").alias("member"), "fresh")
 
 
+def _groups(count: int, dimensions: int) -> int:
+    """As few groups as memory allows; vectors of more than 64 numbers need smaller ones."""
+    return max(-(-count * max(dimensions, 64) // (64 * GROUP_NODES)), GROUPS)
+
+
+def _homes(dealt: DataFrame, sizes: DataFrame, groups: int) -> DataFrame:
+    """The group, of ``groups`` equally large ones, in which the links of each node are worked on.
+
+    A group takes leaves of the first tree that follow each other, and shares a leaf at random
+    where it ends inside one.  The fewer groups there are, the fewer copies of a vector travel.
+    """
+    first = F.col("leaf") % TREES == 0
+    starts = sizes.where(first).withColumn("end", F.sum("size").over(Window.orderBy("leaf")))
+    count = starts.agg(F.max("end").alias("count"))
+    place = F.col("end") - F.col("size") * (F.pmod(F.xxhash64("node"), F.lit(1 << 20)) + 1) / (1 << 20)
+    return (dealt.where(first).select("node", "leaf").join(starts, "leaf").crossJoin(F.broadcast(count))
+            .select(F.col("node").alias("centre"), F.floor(place * groups / F.col("count")).alias("home")))
+
+
 def neighbour_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
     """Approximate neighbour lists of all ``nodes`` (``node``, ``vector``), the nearest first.
 
@@ -188,14 +212,13 @@ def neighbour_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
     dealt = nodes.mapInArrow(_leaves(dimensions, bits), "node long, vector binary, leaves array<long>").select(
         "node", "vector", F.explode("leaves").alias("leaf"))
     # A crowded leaf is split at random, so that no task gets more than about two leaves' worth.
-    parts = dealt.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * LEAF)).cast("int").alias("parts")).checkpoint()
-    dealt = dealt.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("node", "leaf"), "parts"))
-    lists = dealt.groupBy("leaf", "part").applyInArrow(_within_leaf, _LISTS).withColumn("known", F.lit(False))
+    sizes = dealt.groupBy("leaf").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    parts = sizes.select("leaf", F.ceil(F.col("size") / (2 * LEAF)).cast("int").alias("parts"))
+    split = dealt.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("node", "leaf"), "parts"))
+    lists = split.groupBy("leaf", "part").applyInArrow(_within_leaf, _LISTS).withColumn("known", F.lit(False))
     full = f"{_LISTS}, fresh array<boolean>"
     graph = stored(lists.repartition(tasks, "node").mapInArrow(_merge, full), "graph")
-    # The leaf of the first tree is where a node's links are worked on.
-    homes = stored(dealt.where(F.col("leaf") % TREES == 0)
-                   .select(F.col("node").alias("centre"), F.xxhash64("leaf", "part").alias("home")), "homes")
+    homes = stored(_homes(dealt, sizes, _groups(count, dimensions)), "homes")
     for _ in range(ROUNDS):
         links = stored(_links(graph).join(homes, "centre"), "links")
         worst = F.when(F.size("scores") == DEGREE, F.element_at("scores", -1)).otherwise(F.lit(float("-inf")))

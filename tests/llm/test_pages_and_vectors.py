@@ -144,6 +144,20 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") % 20 == 0).count() == 2
 
 
+def test_links_are_worked_on_in_few_equal_groups(spark):
+    # Each leaf of the first tree has 1,000 nodes, but for one with half of all.
+    leaf = F.when(F.col("id") < 30000, F.lit(5)).otherwise(F.floor(F.col("id") / 1000)) * neighbours.TREES
+    dealt = spark.range(60000).select(F.col("id").alias("node"), leaf.alias("leaf"))
+    dealt = dealt.unionByName(dealt.withColumn("leaf", F.lit(1)))
+    sizes = dealt.groupBy("leaf").agg(F.count(F.lit(1)).alias("size"))
+    assert [neighbours._groups(n, 64) for n in (100, 10000, 60000, 600000)] == [4, 4, 4, 37]
+    assert neighbours._groups(60000, 640) == 37
+    homes = neighbours._homes(dealt, sizes, 4).toPandas()
+    assert sorted(homes["centre"]) == list(range(60000))
+    counts = homes.groupby("home").size()
+    assert list(counts.index) == [0, 1, 2, 3] and counts.between(14500, 15500).all()
+
+
 def test_neighbours_are_found_beyond_the_leaves(spark, monkeypatch):
     """Leaves that hold one per cent of the vectors only start the graph; its rounds have to find the rest."""
     monkeypatch.setattr(neighbours, "LEAF", 64)
